@@ -7,7 +7,9 @@ check the Spark plans; the Spark plans never use them.
 
 from __future__ import annotations
 
-from ledgerlens.plans import cleaning, rfm
+from ledgerlens.plans import cleaning, rfm, sales
+
+w = rfm.with_clean
 
 
 def oracle_statements() -> dict[str, str]:
@@ -15,5 +17,16 @@ def oracle_statements() -> dict[str, str]:
         "raw_row_count": cleaning.RAW_ROW_COUNT_SQL,
         "cancellation_lines": cleaning.CANCELLATION_LINES_SQL,
         "clean_transactions": cleaning.CLEAN_LINES_SQL,
-        "rfm_table": rfm.with_clean(rfm.RFM_TABLE_SQL),
+        "rfm_table": w(rfm.RFM_TABLE_SQL),
+        "scope_filter": w(sales.SCOPE_FILTER_SQL),
+        "scope_options": w(sales.SCOPE_OPTIONS_SQL),
+        "headline_kpis": w(sales.HEADLINE_KPIS_SQL),
+        "data_quality_summary": w(sales.DATA_QUALITY_SUMMARY_SQL),
+        "trailing_months": w(sales.TRAILING_MONTHS_SQL),
+        "top_countries": w(sales.TOP_COUNTRIES_SQL),
+        "top_products": w(sales.TOP_PRODUCTS_SQL),
+        "preview_lines": w(sales.PREVIEW_LINES_SQL),
+        "invoice_rollup": w(sales.INVOICE_ROLLUP_SQL),
+        "cohort_retention": w(sales.COHORT_RETENTION_SQL),
+        "sales_overview_report": w(sales.MONTHLY_KPIS_SQL),
     }
