@@ -59,8 +59,8 @@ def fit_box_cox_lambdas(
     cols: list[str],
     lo: float = -5.0,
     hi: float = 5.0,
-    points: int = 21,
-    tol: float = 1e-7,
+    points: int = 41,
+    tol: float = 1e-6,
 ) -> dict[str, float | None]:
     """Maximum-likelihood Box-Cox λ per column, searched in [lo, hi].
 
@@ -146,7 +146,7 @@ def standardize(df: DataFrame, cols: dict[str, str]) -> DataFrame:
 def rfm_points(rfm_table: DataFrame, pct: float = 99.0) -> DataFrame:
     """Model-ready points: winsorised R, F, M; Box-Cox of recency + 1,
     frequency and monetary with fitted λ; population z-scores."""
-    base = rfm_table.select(
+    base = checkpointed(rfm_table).select(
         "customer_id",
         F.col("recency").cast("double").alias("recency"),
         F.col("frequency").cast("double").alias("frequency"),
