@@ -7,7 +7,7 @@ check the Spark plans; the Spark plans never use them.
 
 from __future__ import annotations
 
-from ledgerlens.plans import churn, cleaning, rfm, sales
+from ledgerlens.plans import churn, cleaning, clv, rfm, sales
 
 w = rfm.with_clean
 
@@ -29,6 +29,7 @@ def oracle_statements() -> dict[str, str]:
         "invoice_rollup": w(sales.INVOICE_ROLLUP_SQL),
         "cohort_retention": w(sales.COHORT_RETENTION_SQL),
         "sales_overview_report": w(sales.MONTHLY_KPIS_SQL),
+        "clv_summary": w(clv.CLV_SUMMARY_SQL),
         "churn_dataset": (
             f"WITH clean AS ({cleaning.CLEAN_LINES_SQL}), cancels AS ({cleaning.CANCELLATION_LINES_SQL})\n"
             f"SELECT * FROM ({churn.CHURN_DATASET_SQL})"
