@@ -136,35 +136,30 @@ def net_cancellations(filtered: DataFrame, salt_buckets: int = 32) -> DataFrame:
     key_cust = customer_key("customer_id")
     cancels = filtered.filter(is_cancellation() & F.col("customer_id").isNotNull())
     counts = cancels.groupBy(
-        key_cust.alias("_cust"), F.col("stock_code").alias("_code"), F.abs("quantity").alias("_qty")
+        key_cust.alias("_ccust"), F.col("stock_code").alias("_ccode"), F.abs("quantity").alias("_cqty")
     ).agg(F.count(F.lit(1)).alias("_n"))
 
-    sales = filtered.filter(~is_cancellation())
-    guests = sales.filter(F.col("customer_id").isNull())
-    registered = sales.filter(F.col("customer_id").isNotNull()).withColumn("_cust", key_cust)
-
-    joined = registered.join(
+    sales = filtered.filter(~is_cancellation()).withColumn("_cust", key_cust)
+    joined = sales.join(
         counts,
-        (registered["_cust"] == counts["_cust"])
-        & (registered["stock_code"] == counts["_code"])
-        & (registered["quantity"] == counts["_qty"]),
+        (F.col("_cust") == F.col("_ccust")) & (F.col("stock_code") == F.col("_ccode")) & (F.col("quantity") == F.col("_cqty")),
         "left",
-    ).select(*[registered[c] for c in cols], registered["_cust"], counts["_n"])
-
-    unmatched = joined.filter(F.col("_n").isNull()).select(*cols)
-    matched = joined.filter(F.col("_n").isNotNull()).withColumn(
-        "_salt", F.pmod(F.xxhash64("line_id"), F.lit(salt_buckets))
+    ).select(
+        *cols,
+        "_cust",
+        F.coalesce(F.col("_n"), F.lit(0)).alias("_n"),
+        F.pmod(F.xxhash64("line_id"), F.lit(salt_buckets)).alias("_salt"),
     )
     key = ["_cust", "stock_code", "quantity"]
     w_slice = Window.partitionBy(*key, "_salt").orderBy("line_id")
-    matched = matched.withColumn("_rn", F.row_number().over(w_slice))
-    beyond = matched.filter(F.col("_rn") > F.col("_n")).select(*cols)
-    candidates = matched.filter(F.col("_rn") <= F.col("_n"))
+    ranked = joined.withColumn("_rn", F.row_number().over(w_slice))
+    beyond = ranked.filter(F.col("_rn") > F.col("_n")).select(*cols)
+    candidates = ranked.filter(F.col("_rn") <= F.col("_n"))
     w_key = Window.partitionBy(*key).orderBy("line_id")
     kept_candidates = (
         candidates.withColumn("_rn2", F.row_number().over(w_key)).filter(F.col("_rn2") > F.col("_n")).select(*cols)
     )
-    return guests.select(*cols).unionByName(unmatched).unionByName(beyond).unionByName(kept_candidates)
+    return beyond.unionByName(kept_candidates)
 
 
 def valid_sale_lines(df: DataFrame, min_price: str = MIN_PRICE) -> DataFrame:
