@@ -54,6 +54,10 @@ def _boxcox_expr(x, lam: float):
     return (F.pow(x, F.lit(lam)) - F.lit(1.0)) / F.lit(lam)
 
 
+def _boxcox_col(x, lam):
+    return F.when(lam == 0, F.log(x)).otherwise((F.pow(x, lam) - F.lit(1.0)) / lam)
+
+
 def fit_box_cox_lambdas(
     df: DataFrame,
     cols: list[str],
@@ -83,21 +87,27 @@ def fit_box_cox_lambdas(
     scaled = df.select(*[(F.col(c) / F.lit(math.exp(stats[f"{c}__lg"]))).alias(c) for c in active])
     brackets = {c: (lo, hi) for c in active}
     best: dict[str, float] = {}
+    spark = df.sparkSession
     while True:
         grids = {}
         for c in active:
             a, b = brackets[c]
             grids[c] = [a + (b - a) * i / (points - 1) for i in range(points)]
-        row = scaled.agg(
-            *[
-                F.var_pop(_boxcox_expr(F.col(c), lam)).alias(f"{c}__{i}")
-                for c in active
-                for i, lam in enumerate(grids[c])
-            ]
-        ).first()
+        # The grid travels as rows, so every round runs the same small
+        # compiled aggregate: one variance per (column, grid point).
+        grid_rows = [(ci, i, float(lam)) for ci, c in enumerate(active) for i, lam in enumerate(grids[c])]
+        grid = spark.createDataFrame(grid_rows, "_ci int, _i int, _lam double")
+        x = F.element_at(F.array(*[F.col(c) for c in active]), F.col("_ci") + 1)
+        res = (
+            scaled.crossJoin(F.broadcast(grid))
+            .groupBy("_ci", "_i")
+            .agg(F.var_pop(_boxcox_col(x, F.col("_lam"))).alias("_v"))
+            .collect()
+        )
+        row = {f"{active[r['_ci']]}__{r['_i']}": r["_v"] for r in res}
         done = True
         for c in active:
-            vals = [row[f"{c}__{i}"] for i in range(points)]
+            vals = [row.get(f"{c}__{i}") for i in range(points)]
             vals = [v if v is not None and math.isfinite(v) else math.inf for v in vals]
             k = min(range(points), key=lambda i: vals[i])
             best[c] = grids[c][k]

@@ -32,9 +32,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its
-    lineage; used before iterative fits that scan the same input many
-    times, so that a lost executor re-reads the files instead of
-    recomputing the whole chain."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a table in the shared folder and read it back,
+    cutting its lineage; used before iterative fits that scan the same
+    input many times, so that a lost executor re-reads the files instead
+    of recomputing the whole chain."""
+    spark = df.sparkSession
+    path = run_dir(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
