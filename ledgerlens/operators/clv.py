@@ -11,8 +11,11 @@ optimiser step evaluates all its probe points in one job.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from ledgerlens.functions.columns import elapsed_days, lgamma, week_index
 from ledgerlens.functions.stats import exact_quantiles
 from ledgerlens.session import checkpointed
 
+# Python workers need not have this package installed: the series helper
+# travels with the pandas function that calls it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WEEKS_PER_MONTH = 4.345
 
 
@@ -72,24 +79,41 @@ def prob_alive(r, alpha, a, b, x, tx, T) -> Column:
     return F.when(x > 0, F.lit(1.0) / (F.lit(1.0) + odds)).otherwise(F.lit(1.0))
 
 
-def hyp2f1(A: Column, B: Column, C: Column, z: Column, tol: float = 1e-16) -> Column:
+def _hyp2f1_series(A: np.ndarray, B: np.ndarray, C: np.ndarray, z: np.ndarray, tol: float = 1e-16, max_terms: int = 1_000_000) -> np.ndarray:
+    total = np.ones_like(z)
+    term = np.ones_like(z)
+    live = z > 0
+    j = 0
+    while live.any() and j < max_terms:
+        term = np.where(live, term * (A + j) * (B + j) / ((C + j) * (j + 1)) * z, 0.0)
+        total = total + term
+        j += 1
+        if j % 8 == 0:
+            live = live & (np.abs(term) > tol * np.abs(total))
+    return total
+
+
+def _hyp2f1_values(A: pd.Series, B: pd.Series, C: pd.Series, z: pd.Series) -> pd.Series:
+    return pd.Series(_hyp2f1_series(A.to_numpy(float), B.to_numpy(float), C.to_numpy(float), z.to_numpy(float)))
+
+
+_UDFS: dict[str, object] = {}
+
+
+def _hyp2f1_batch(*cols: Column) -> Column:
+    if "hyp2f1" not in _UDFS:
+        _UDFS["hyp2f1"] = F.pandas_udf(_hyp2f1_values, "double")
+    return _UDFS["hyp2f1"](*cols)
+
+
+def hyp2f1(A: Column, B: Column, C: Column, z: Column) -> Column:
     """Gauss hypergeometric series Σ u_j, u_{j+1} = u_j (A+j)(B+j)/((C+j)(j+1)) z,
-    for 0 ≤ z < 1, summed until z^j falls below ``tol``."""
-    n = F.least(
-        F.greatest(F.ceil(F.lit(math.log(tol)) / F.log(F.greatest(z, F.lit(1e-300)))) + F.lit(10), F.lit(10)),
-        F.lit(200000),
-    ).cast("int")
-    init = F.struct(F.lit(1.0).alias("u"), F.lit(1.0).alias("s"))
-    acc = F.aggregate(
-        F.sequence(F.lit(0), n - 1),
-        init,
-        lambda st, j: F.struct(
-            (st["u"] * (A + j) * (B + j) / ((C + j) * (j + 1)) * z).alias("u"),
-            (st["s"] + st["u"] * (A + j) * (B + j) / ((C + j) * (j + 1)) * z).alias("s"),
-        ),
-        lambda st: st["s"],
-    )
-    return F.when(z <= 0, F.lit(1.0)).otherwise(acc)
+    for 0 ≤ z < 1, summed until the terms no longer change the total.
+
+    The series has a data-dependent length, which Spark SQL can only run
+    as an interpreted higher-order function; it is summed instead for a
+    whole Arrow batch at a time with NumPy."""
+    return F.when(z <= 0, F.lit(1.0)).otherwise(_hyp2f1_batch(A, B, C, z))
 
 
 def expected_purchases(r, alpha, a, b, x, tx, T, t) -> Column:
@@ -297,14 +321,24 @@ def score_clv(
     triples = modelled.select("frequency", "recency", "age").distinct().crossJoin(F.broadcast(params))
     P = {k: F.col(k) for k in ["r", "alpha", "a", "b"]}
     x, tx, T = F.col("frequency"), F.col("recency"), F.col("age")
-    terms = triples.select(
+    d = monthly_discount(annual_rate)
+    ey = triples.select(
         "frequency",
         "recency",
         "age",
         *pkeys,
-        expected_purchases(P["r"], P["alpha"], P["a"], P["b"], x, tx, T, F.lit(WEEKS_PER_MONTH * months)).alias("predicted_purchases"),
         prob_alive(P["r"], P["alpha"], P["a"], P["b"], x, tx, T).alias("prob_alive"),
-        discounted_purchase_factor(P["r"], P["alpha"], P["a"], P["b"], x, tx, T, months, annual_rate).alias("_disc"),
+        *[
+            expected_purchases(P["r"], P["alpha"], P["a"], P["b"], x, tx, T, F.lit(WEEKS_PER_MONTH * i)).alias(f"_ey{i}")
+            for i in range(1, months + 1)
+        ],
+    )
+    disc = F.lit(0.0)
+    for i in range(1, months + 1):
+        prev = F.col(f"_ey{i - 1}") if i > 1 else F.lit(0.0)
+        disc = disc + (F.col(f"_ey{i}") - prev) / F.lit((1.0 + d) ** i)
+    terms = ey.select(
+        "frequency", "recency", "age", *pkeys, F.col(f"_ey{months}").alias("predicted_purchases"), "prob_alive", disc.alias("_disc")
     )
     spend = params.select(*pkeys, "p", "q", "v")
     scored = modelled.crossJoin(F.broadcast(spend))

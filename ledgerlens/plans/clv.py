@@ -118,17 +118,27 @@ def clv_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpis(clv: DataFrame, iv: DataFrame) -> DataFrame:
-    j = clv.join(iv, "customer_id", "left")
-    return j.agg(
+    """Customers, modelled customers, total and median CLV (modelled
+    only), median P(alive), and sums and medians of the interval bounds
+    (all customers). Medians are exact and average the two middle values."""
+    j = checkpointed(clv.join(iv, "customer_id", "left"))
+    sums = j.agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         F.count_if(F.col("frequency") > 0).cast("bigint").alias("modelled_customers"),
         F.sum("clv").alias("total_clv"),
-        F.percentile(F.when(F.col("frequency") > 0, F.col("clv")), F.lit(0.5)).alias("median_clv"),
-        F.percentile(F.col("prob_alive"), F.lit(0.5)).alias("median_prob_alive"),
         F.sum("clv_p05").alias("total_p05"),
         F.sum("clv_p95").alias("total_p95"),
-        F.percentile(F.col("clv_p05"), F.lit(0.5)).alias("median_p05"),
-        F.percentile(F.col("clv_p95"), F.lit(0.5)).alias("median_p95"),
+    )
+    modelled = exact_quantiles(j.filter(F.col("frequency") > 0), {"clv": [0.5]}).select(F.col("clv__q0").alias("median_clv"))
+    alive = exact_quantiles(j.filter(F.col("prob_alive").isNotNull()), {"prob_alive": [0.5]}).select(
+        F.col("prob_alive__q0").alias("median_prob_alive")
+    )
+    bounds = exact_quantiles(j, {"clv_p05": [0.5], "clv_p95": [0.5]}).select(
+        F.col("clv_p05__q0").alias("median_p05"), F.col("clv_p95__q0").alias("median_p95")
+    )
+    return sums.crossJoin(modelled).crossJoin(alive).crossJoin(bounds).select(
+        "customers", "modelled_customers", "total_clv", "median_clv", "median_prob_alive",
+        "total_p05", "total_p95", "median_p05", "median_p95",
     )
 
 
@@ -326,13 +336,8 @@ def clv_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored.write.mode("overwrite").parquet(f"{out}/clv")
     result = spark.read.parquet(f"{out}/clv")
     spend_independence_check(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/spend_independence")
-    result.agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("frequency") > 0).alias("modelled_customers"),
-        F.sum("clv").alias("total_clv"),
-        F.percentile(F.when(F.col("frequency") > 0, F.col("clv")), F.lit(0.5)).alias("median_clv"),
-        F.percentile(F.col("prob_alive"), F.lit(0.5)).alias("median_prob_alive"),
-    ).write.mode("overwrite").parquet(f"{out}/kpis")
+    zero = result.select("customer_id", F.lit(0.0).alias("clv_p05"), F.lit(0.0).alias("clv_p95"))
+    kpis(result, zero).drop("total_p05", "total_p95", "median_p05", "median_p95").write.mode("overwrite").parquet(f"{out}/kpis")
     write_clv_csv(result, out)
     return result
 

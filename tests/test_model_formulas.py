@@ -172,3 +172,19 @@ def test_helpers():
     labels, strength = density_groups(x, np.ones(len(x)), 10, 5)
     assert len(set(labels[:40])) == 1 and len(set(labels[40:80])) == 1 and labels[0] != labels[40] and labels[-1] == -1
     assert strength.max() <= 1.0
+
+
+def test_ranked_quantiles_equal_percentile(spark):
+    from ledgerlens.functions.stats import exact_quantiles, quantiles_by
+
+    rng = np.random.default_rng(3)
+    rows = [(str(i % 3), float(v)) for i, v in enumerate(np.round(rng.exponential(10, 500), 1))]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
+    direct = exact_quantiles(df, {"x": probs}).first()
+    ranked = exact_quantiles(df, {"x": probs}, map_limit=0).first()
+    assert [ranked[f"x__q{i}"] for i in range(6)] == pytest.approx([direct[f"x__q{i}"] for i in range(6)])
+    assert [ranked[f"x__q{i}"] for i in range(6)] == pytest.approx(list(np.percentile([r[1] for r in rows], [100 * p for p in probs])))
+    by = {r.g: r.x__q1 for r in quantiles_by(df, ["g"], {"x": [0.5, 0.9]}, map_limit=0).collect()}
+    for g in "012":
+        assert by[g] == pytest.approx(np.percentile([r[1] for r in rows if r[0] == g], 90))
