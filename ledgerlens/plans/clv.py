@@ -266,7 +266,7 @@ def clv_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def concentration(clv: DataFrame) -> DataFrame:
     """Lorenz curve of CLV (ascending, ties by customer) and the top-20%
-    share by the reference rule (100 − cumulative share at rank
+    share by the legacy rule (100 − cumulative share at rank
     floor(0.8 n) + 1) and corrected (ranks above n − ceil(0.2 n))."""
     base = clv.select("customer_id", F.col("clv").cast("double").alias("clv"))
     ranked = running_totals(base, [F.col("clv").asc(), F.col("customer_id").asc()], ["clv"])
