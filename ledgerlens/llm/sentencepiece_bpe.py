@@ -11,7 +11,7 @@ word with the spaces before it). Stretches repeat, so a task remembers the ids
 of those it met last; the memory is bounded and only saves time.
 
 Null texts count as empty and have no ids of their own. Repeated rows are
-encoded one by one, other columns pass through, and an empty table gives an
+encoded one by one, other columns are not read, and an empty table gives an
 empty result.
 """
 
@@ -185,52 +185,44 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_documents(docs: DataFrame, model_file: str | None = None, text: str = "text") -> DataFrame:
-    """Add ``token_ids`` (binary, little-endian unsigned 32-bit, begin and end
-    ids included) and ``decoded_text`` to each row."""
+def encode_documents(docs: DataFrame, model_file: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Per document the number of ids, begin and end included, digests of the
+    ids and of the text decoded from them, and ``token_ids`` (binary,
+    little-endian unsigned 32-bit) unless the digests are enough."""
     path = model_file or default_model()
     vocabulary = Vocabulary(path)
-    ends = [np.array([i], "<u4").tobytes() for i in (vocabulary.bos, vocabulary.eos)]
-
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        c = codec(vocabulary, path)
-        for texts in batches:
-            ids = [ends[0] + c.encode(t or "") + ends[1] for t in texts]
-            yield pd.DataFrame({"ids": ids, "text": [c.decode(i) for i in ids]})
-
-    coded = F.pandas_udf(run, "ids binary, text string")
-    return (
-        docs.withColumn("_coded", coded(F.col(text)))
-        .withColumns({"token_ids": F.col("_coded.ids"), "decoded_text": F.col("_coded.text")})
-        .drop("_coded")
-    )
-
-
-def token_digests(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Per document the number of ids and digests of the ids and of the text
-    decoded from them, to compare two encoders without moving the ids."""
-    path = model_file or default_model()
-    vocabulary = Vocabulary(path)
-    ends = [np.array([i], "<u4").tobytes() for i in (vocabulary.bos, vocabulary.eos)]
+    first, last = (np.array([i], "<u4").tobytes() for i in (vocabulary.bos, vocabulary.eos))
+    names = ["n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         c = codec(vocabulary, path)
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                ids = ends[0] + c.encode(text or "") + ends[1]
-                rows.append(
-                    (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(c.decode(ids).encode()).hexdigest())
-                )
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+                ids = first + c.encode(text or "") + last
+                digests = [hashlib.sha256(x).hexdigest() for x in (ids, c.decode(ids).encode())]
+                rows.append((len(ids) // 4, *digests, ids if with_ids else None))
+            out = pd.DataFrame(rows, columns=names)
             out.insert(0, "doc_id", batch["doc_id"].array)
-            yield out
+            yield out if with_ids else out.drop(columns="token_ids")
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return docs.select("doc_id", "text").mapInPandas(run, schema)
+    return docs.select("doc_id", "text").mapInPandas(run, schema + ", token_ids binary" * with_ids)
+
+
+def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Add ``text``, decoded from ``token_ids``."""
+    path = model_file or default_model()
+    vocabulary = Vocabulary(path)
+
+    def run(ids: pd.Series) -> pd.Series:
+        c = codec(vocabulary, path)
+        return ids.map(lambda x: None if x is None else c.decode(x))
+
+    return encoded.withColumn("text", F.pandas_udf(run, "string")(F.col("token_ids")))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every text of the ``documents`` table."""
-    return token_digests(documents(spark, tables_dir))
+    return encode_documents(documents(spark, tables_dir), with_ids=False)
