@@ -137,7 +137,7 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
                     hit = verdicts.get(term)
                     if hit is None:
                         at = xxhash.xxh3_64_intdigest(term.lower()) % SLOTS
-                        if len(verdicts) > 500_000:
+                        if len(verdicts) > 250_000:
                             verdicts.clear()
                         hit = verdicts[term] = bool(marked[at >> 3] & (128 >> (at & 7)))
                     if hit:

@@ -44,7 +44,7 @@ BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 1
 #: How far an estimate may fall short of the threshold before the pair is given up: four standard errors.
 MARGIN = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 BLOCK_ELEMENTS = 100_000
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 _random = np.random.default_rng(20240101)
 FACTORS = _random.integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

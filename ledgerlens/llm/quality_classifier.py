@@ -34,7 +34,7 @@ FACTORS = 4
 EPOCHS = 12
 LEAST_STEPS = 900
 BATCH = 128
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 LETTERS = bytes(range(65, 91)), bytes(range(97, 123))
 MARKS = (*LETTERS, b"0123456789", b"#*$%&", b"|<>{}", b"!?", b".,;:", b"\n", bytes(range(128, 256)))
 MEASURES = len(MARKS) + 5
