@@ -32,8 +32,10 @@ def running_totals(
     df = checkpointed(df)
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    sliced = df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn(
-        "_slice", F.spark_partition_id()
+    # The slice is written with the rows: ranks and slice totals must refer to
+    # the same division, which Spark would otherwise sample anew for each.
+    sliced = checkpointed(
+        df.repartitionByRange(n, *[F.col(k) for k in keys], *order).withColumn("_slice", F.spark_partition_id())
     )
     w = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = sliced.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from ledgerlens.plans.segments import _labelled, assigned_points
 from ledgerlens.session import checkpointed, run_dir
 from ledgerlens.sources.exports import export_clv as write_clv_csv
 
+log = logging.getLogger(__name__)
+
 MONTHS = 3
 ANNUAL_RATE = 0.035
 
@@ -208,10 +212,11 @@ def spend_validation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     lim = exact_quantiles(pairs, {"predicted": [0.99], "actual": [0.99]}).select(
         F.greatest(F.col("predicted__q0"), F.col("actual__q0")).alias("_limit")
     )
+    within = (F.col("predicted") <= F.col("_limit")) & (F.col("actual") <= F.col("_limit"))
     j = pairs.crossJoin(F.broadcast(lim))
-    return j.filter((F.col("predicted") <= F.col("_limit")) & (F.col("actual") <= F.col("_limit"))).select(
-        "customer_id", "predicted", "actual"
-    )
+    left_out = j.filter(~within).count()
+    log.info("%d customers are left out by the limit on order value", left_out)
+    return j.filter(within).select("customer_id", "predicted", "actual")
 
 
 def frequency_recency_surface(spark: SparkSession, tables_dir: str, fmax_cap: int = 40) -> DataFrame:

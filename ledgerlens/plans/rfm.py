@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import rfm as rfm_ops
 from ledgerlens.plans import inputs
 from ledgerlens.plans.cleaning import CLEAN_LINES_SQL
+from ledgerlens.session import written
 
 # DuckDB statement of recency, frequency and spend per registered
 # customer over the clean lines (``clean`` view).
@@ -29,8 +30,9 @@ def with_clean(sql: str) -> str:
 
 def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency (days), frequency (invoices) and spend per registered
-    customer after cleaning: who the most valuable customers are."""
-    return rfm_ops.rfm(inputs.registered(spark, tables_dir))
+    customer after cleaning: who the most valuable customers are. The table
+    is written to the shared folder and read back."""
+    return written(rfm_ops.rfm(inputs.registered(spark, tables_dir)), "rfm_table")
 
 
 def rfm_points(spark: SparkSession, tables_dir: str) -> DataFrame:
