@@ -28,8 +28,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """Keep the first document of every near-duplicate group."""
     groups = checkpointed(near_duplicates.near_duplicate_groups(docs.select("doc_id", "text")).filter("doc_id IS NOT NULL"))
     ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
-    extra = ids.filter("doc_id <> first OR n > 1").select("doc_id")
-    repeated = ids.filter("doc_id = first AND n > 1").select("doc_id")
+    # Written first, so that their true sizes decide how they are joined to the texts.
+    extra = checkpointed(ids.filter("doc_id <> first OR n > 1").select("doc_id"))
+    repeated = checkpointed(ids.filter("doc_id = first AND n > 1").select("doc_id"))
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns).unionByName(
         docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     )

@@ -182,7 +182,8 @@ def with_spans(docs: DataFrame) -> DataFrame:
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"start": s, "kind": k, "end": e} for s, k, e in personal_spans(t)] for t in texts])
 
-    terms = disclosing_terms(docs).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "terms": "_terms"})
+    # Written first, so that its true size decides how it is joined to the texts.
+    terms = checkpointed(disclosing_terms(docs)).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "terms": "_terms"})
     base = docs.withColumns({"_spans": F.pandas_udf(run, SPANS)(F.col("text")), "_text_hash": F.xxhash64("text")})
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
     spans = F.sort_array(F.concat("_spans", F.coalesce("_terms", F.array().cast(SPANS))))
