@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.quality_classifier import Machine, fitted
+from ledgerlens.llm.quality_classifier import Machine, fitted, forget_words
 from ledgerlens.llm.text import documents
 from ledgerlens.session import checkpointed
 
@@ -50,6 +50,7 @@ def with_posteriors(docs: DataFrame, machines: list[Machine]) -> DataFrame:
             shares = np.concatenate([*parts, np.zeros((0, max(2, len(machines))))])
             shares = shares / np.maximum(shares.sum(axis=1, keepdims=True), 1e-12)
             yield pd.DataFrame({"n_words": [len((t or "").split()) for t in texts], "posteriors": list(shares)})
+        forget_words()
 
     found = F.pandas_udf(run, "n_words long, posteriors array<double>")(F.col("text"))
     return docs.withColumn("_found", found).select(*docs.columns, "_found.n_words", "_found.posteriors")

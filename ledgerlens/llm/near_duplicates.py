@@ -44,7 +44,7 @@ BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 1
 #: How far an estimate may fall short of the threshold before the pair is given up: four standard errors.
 MARGIN = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
 BLOCK_ELEMENTS = 100_000
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 _random = np.random.default_rng(20240101)
 FACTORS = _random.integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -107,6 +107,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                     rows.append((0, f"empty {doc_id}".encode(), None, None))
             out = pd.DataFrame(rows, columns=["n_shingles", "set_id", "registers", "bands"])
             yield pd.concat([batch[["doc_id", "text_hash"]].reset_index(drop=True), out], axis=1)
+        _hashes.clear()  # workers live on; later stages need the memory
 
     schema = "doc_id long, text_hash long, n_shingles long, set_id binary, registers binary, bands array<long>"
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text").mapInPandas(run, schema)

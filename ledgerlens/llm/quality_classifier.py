@@ -34,7 +34,7 @@ FACTORS = 4
 EPOCHS = 12
 LEAST_STEPS = 900
 BATCH = 128
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 LETTERS = bytes(range(65, 91)), bytes(range(97, 123))
 MARKS = (*LETTERS, b"0123456789", b"#*$%&", b"|<>{}", b"!?", b".,;:", b"\n", bytes(range(128, 256)))
 MEASURES = len(MARKS) + 5
@@ -53,6 +53,12 @@ class Slots(dict):
 _slots = Slots()
 
 
+def forget_words() -> None:
+    """Free the memory at the end of a task: workers live on, and later stages
+    need it."""
+    _slots.clear()
+
+
 def inputs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Numbers and values of a text's inputs: its word slots, valued by the
     root of their share, then its measures."""
@@ -164,6 +170,7 @@ def scored(docs: DataFrame, machine: Machine, score: str = "score") -> DataFrame
         for texts in batches:
             parts = [machine.scores(texts.iloc[k : k + 256]) for k in range(0, len(texts), 256)]
             yield pd.Series(np.concatenate([*parts, np.zeros(0)]))
+        forget_words()
 
     return docs.withColumn(score, F.pandas_udf(run, "double")(F.col("text")))
 

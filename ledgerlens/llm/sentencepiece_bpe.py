@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.text import documents
 
 SPACE = "▁"
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 LONGEST_REMEMBERED = 40
 WHOLE = re.compile(r"[\s\S]+")
 
