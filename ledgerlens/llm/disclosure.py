@@ -32,6 +32,7 @@ NEAR_WORDS = 8
 LEAST_SURROUNDINGS = 5
 DISCLOSED = 0.9
 SLOTS = 1 << 22
+REMEMBERED = 150_000
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -127,21 +128,27 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     table[used] = True
     marked = np.packbits(table).tobytes() if len(used) else b""
 
+    def is_marked(term: str) -> bool:
+        at = xxhash.xxh3_64_intdigest(term) % SLOTS
+        return bool(marked[at >> 3] & (128 >> (at & 7)))
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        verdicts: dict[str, bool] = {}
+        seen: set[str] = set()
+        wanted: set[str] = set()
         for batch in batches:
             rows = []
             for k, text in enumerate(batch["text"] if marked else []):
-                for found in WORD.finditer(text.lower() if text and len(text.lower()) == len(text) else text or ""):
-                    term = found[0]
-                    hit = verdicts.get(term)
-                    if hit is None:
-                        at = xxhash.xxh3_64_intdigest(term.lower()) % SLOTS
-                        if len(verdicts) > 250_000:
-                            verdicts.clear()
-                        hit = verdicts[term] = bool(marked[at >> 3] & (128 >> (at & 7)))
-                    if hit:
-                        rows.append((k, term.lower(), *found.span()))
+                lower = (text or "").lower()
+                words = set(WORD.findall(lower))
+                new = words - seen
+                wanted.update(filter(is_marked, new))
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                seen.update(new)
+                if not words.isdisjoint(wanted):
+                    # Offsets are those of the text, whose length lower case may change.
+                    places = WORD.finditer(lower if len(lower) == len(text) else text)
+                    rows += [(k, p[0].lower(), *p.span()) for p in places if p[0].lower() in wanted]
             hits = pd.DataFrame(rows, columns=["k", "term", "start", "end"])
             ids = batch[["doc_id", "text_hash"]].iloc[hits.pop("k").to_numpy(dtype=int)].reset_index(drop=True)
             yield pd.concat([ids, hits], axis=1)
