@@ -30,12 +30,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WEEKS_PER_MONTH = 4.345
 
 
-def clv_summary(registered: DataFrame, end: Column | None = None) -> DataFrame:
+def clv_summary(registered: DataFrame, end: DataFrame | None = None) -> DataFrame:
     """Per customer, in Monday-to-Sunday weeks: repeat purchase weeks
     (frequency), weeks from first to last purchase (recency), weeks from
     first purchase to the end (age) and mean revenue of the repeat weeks.
 
-    ``end`` defaults to the latest timestamp of the lines.
+    ``end``, one row with the column ``end``, defaults to the latest
+    timestamp of the lines.
     """
     weekly = registered.groupBy("customer_id", week_index("invoice_ts").alias("week")).agg(F.sum("revenue").cast("double").alias("rev"))
     per = weekly.groupBy("customer_id").agg(
@@ -46,10 +47,8 @@ def clv_summary(registered: DataFrame, end: Column | None = None) -> DataFrame:
         F.min_by("rev", "week").alias("_first_rev"),
     )
     if end is None:
-        end_week = registered.agg(week_index(F.max("invoice_ts")).alias("_end_week"))
-    else:
-        end_week = registered.sparkSession.range(1).select(week_index(end).alias("_end_week"))
-    j = per.crossJoin(F.broadcast(end_week))
+        end = registered.agg(F.max("invoice_ts").alias("end"))
+    j = per.crossJoin(F.broadcast(end.select(week_index("end").alias("_end_week"))))
     freq = (F.col("_weeks") - 1).cast("bigint")
     return j.select(
         "customer_id",
@@ -293,40 +292,33 @@ def params_frame(spark, params: dict) -> DataFrame:
     return spark.createDataFrame([tuple(float(params[k]) for k in keys)], keys)
 
 
-def score_clv(
-    summary: DataFrame,
-    params: DataFrame,
-    months: int = 3,
-    annual_rate: float = 0.035,
-    cap_q: float | None = 0.99,
-    draw_key: str | None = None,
-) -> DataFrame:
-    """Predicted purchases, P(alive), expected spend and discounted CLV for
-    modelled customers (frequency > 0), with monetary value capped at its
-    ``cap_q`` quantile over them; others get nulls and zeros.
-
-    ``params`` has columns r, alpha, a, b, p, q, v and optionally
-    ``draw_key``; it is a fixed-size parameter table and is broadcast. The
-    series-based purchase terms are evaluated once per distinct
-    (x, t_x, T) and parameter row, then joined back to customers.
-    """
+HISTORY = ["frequency", "recency", "age"]
+
+
+def modelled_customers(summary: DataFrame, cap_q: float = 0.99) -> DataFrame:
+    """Customers with repeat purchases, and ``_m``, their mean spend capped
+    at its ``cap_q`` quantile over them."""
     modelled = summary.filter(F.col("frequency") > 0)
-    if cap_q is not None:
-        cap = exact_quantiles(modelled, {"monetary_value": [cap_q]}).select(F.col("monetary_value__q0").alias("_cap"))
-        m = F.least(F.col("monetary_value"), F.col("_cap"))
-        modelled = modelled.crossJoin(F.broadcast(cap)).withColumn("_m", m)
-    else:
-        modelled = modelled.withColumn("_m", F.col("monetary_value"))
-    pkeys = [draw_key] if draw_key else []
-    triples = modelled.select("frequency", "recency", "age").distinct().crossJoin(F.broadcast(params))
+    cap = exact_quantiles(modelled, {"monetary_value": [cap_q]}).select(F.col("monetary_value__q0").alias("_cap"))
+    return modelled.crossJoin(F.broadcast(cap)).withColumn("_m", F.least("monetary_value", "_cap")).drop("_cap")
+
+
+def purchase_terms(modelled: DataFrame, params: DataFrame, months: int, annual_rate: float) -> DataFrame:
+    """What depends on a customer's purchase history alone: predicted
+    purchases, P(alive) and the discounted purchase factor ``_disc``, once per
+    distinct (x, t_x, T) and row of ``params``, with its p, q and v.
+
+    ``params`` (r, alpha, a, b, p, q, v) has a fixed size and is broadcast.
+    """
+    triples = modelled.select(*HISTORY).distinct().crossJoin(F.broadcast(params))
     P = {k: F.col(k) for k in ["r", "alpha", "a", "b"]}
     x, tx, T = F.col("frequency"), F.col("recency"), F.col("age")
     d = monthly_discount(annual_rate)
     ey = triples.select(
-        "frequency",
-        "recency",
-        "age",
-        *pkeys,
+        *HISTORY,
+        "p",
+        "q",
+        "v",
         prob_alive(P["r"], P["alpha"], P["a"], P["b"], x, tx, T).alias("prob_alive"),
         *[
             expected_purchases(P["r"], P["alpha"], P["a"], P["b"], x, tx, T, F.lit(WEEKS_PER_MONTH * i)).alias(f"_ey{i}")
@@ -337,16 +329,19 @@ def score_clv(
     for i in range(1, months + 1):
         prev = F.col(f"_ey{i - 1}") if i > 1 else F.lit(0.0)
         disc = disc + (F.col(f"_ey{i}") - prev) / F.lit((1.0 + d) ** i)
-    terms = ey.select(
-        "frequency", "recency", "age", *pkeys, F.col(f"_ey{months}").alias("predicted_purchases"), "prob_alive", disc.alias("_disc")
+    return ey.select(
+        *HISTORY, "p", "q", "v", F.col(f"_ey{months}").alias("predicted_purchases"), "prob_alive", disc.alias("_disc")
     )
-    spend = params.select(*pkeys, "p", "q", "v")
-    scored = modelled.crossJoin(F.broadcast(spend))
-    scored = scored.join(terms, ["frequency", "recency", "age", *pkeys])
+
+
+def score_clv(summary: DataFrame, params: DataFrame, months: int = 3, annual_rate: float = 0.035) -> DataFrame:
+    """Predicted purchases, P(alive), expected spend and discounted CLV of
+    modelled customers for the single row of ``params``."""
+    modelled = modelled_customers(summary)
+    scored = modelled.join(purchase_terms(modelled, params, months, annual_rate), HISTORY)
     aov = expected_spend(F.col("p"), F.col("q"), F.col("v"), F.col("frequency"), F.col("_m"))
     return scored.select(
         "customer_id",
-        *pkeys,
         "predicted_purchases",
         "prob_alive",
         aov.alias("expected_aov"),
@@ -374,18 +369,32 @@ def clv_table(summary: DataFrame, params: DataFrame, months: int = 3, annual_rat
 
 def clv_intervals(summary: DataFrame, draws: DataFrame, months: int = 3, annual_rate: float = 0.035) -> DataFrame:
     """Per-customer 5th and 95th percentile of CLV over parameter draws,
-    floored at 0; 0 for unmodelled customers. Each customer's group holds
-    one value per draw, so it is bounded by the draw table."""
-    per = score_clv(summary, draws.select("draw", "r", "alpha", "a", "b", "p", "q", "v"), months, annual_rate, draw_key="draw")
-    q = per.groupBy("customer_id").agg(F.percentile("clv", F.array(F.lit(0.05), F.lit(0.95))).alias("_q"))
-    j = summary.select("customer_id").join(q, "customer_id", "left")
-    return j.select(
+    floored at 0; 0 for unmodelled customers. Customers with the same
+    purchase history share one array of draws, and the percentiles are taken
+    within the customer's row."""
+    modelled = modelled_customers(summary)
+    terms = purchase_terms(modelled, draws.select("r", "alpha", "a", "b", "p", "q", "v"), months, annual_rate)
+    shared = terms.groupBy(*HISTORY).agg(F.collect_list(F.struct("p", "q", "v", "_disc")).alias("_draws"))
+    values = F.transform(
+        "_draws",
+        lambda d: F.greatest(expected_spend(d["p"], d["q"], d["v"], F.col("frequency"), F.col("_m")) * d["_disc"], F.lit(0.0)),
+    )
+    ordered = modelled.join(shared, HISTORY).select("customer_id", F.sort_array(values).alias("_clv"))
+    bounds = ordered.select("customer_id", *[quantile_of(F.col("_clv"), q).alias(c) for c, q in (("_low", 0.05), ("_high", 0.95))])
+    return summary.select("customer_id").join(bounds, "customer_id", "left").select(
         "customer_id",
-        F.greatest(F.coalesce(F.col("_q")[0], F.lit(0.0)), F.lit(0.0)).alias("clv_p05"),
-        F.greatest(F.coalesce(F.col("_q")[1], F.lit(0.0)), F.lit(0.0)).alias("clv_p95"),
+        F.coalesce("_low", F.lit(0.0)).alias("clv_p05"),
+        F.coalesce("_high", F.lit(0.0)).alias("clv_p95"),
     )
 
 
+def quantile_of(ordered: Column, q: float) -> Column:
+    """Linearly interpolated quantile of a sorted array."""
+    at = (F.size(ordered) - 1) * F.lit(q)
+    low = F.get(ordered, F.floor(at).cast("int"))
+    return low + (F.get(ordered, F.ceil(at).cast("int")) - low) * (at - F.floor(at))
+
+
 def calibration_holdout(registered: DataFrame, fraction: float = 0.75) -> DataFrame:
     """Split each customer's history at ``fraction`` of the data span:
     calibration summary up to ``cal_end`` and distinct purchase weeks after."""
@@ -396,8 +405,7 @@ def calibration_holdout(registered: DataFrame, fraction: float = 0.75) -> DataFr
     )
     b = F.broadcast(bounds)
     lines = registered.crossJoin(b)
-    cal_end_row = bounds.first()
-    cal = clv_summary(lines.filter(F.col("invoice_ts") <= F.col("_cal_end")), F.lit(cal_end_row["_cal_end"]))
+    cal = clv_summary(lines.filter(F.col("invoice_ts") <= F.col("_cal_end")), bounds.select(F.col("_cal_end").alias("end")))
     test = (
         lines.filter(F.col("invoice_ts") > F.col("_cal_end"))
         .groupBy("customer_id")

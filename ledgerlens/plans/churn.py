@@ -44,7 +44,7 @@ LEFT JOIN later ON later.customer_id = po.customer_id
 
 
 def dataset(spark: SparkSession, tables_dir: str, window_days: int = WINDOW_DAYS) -> DataFrame:
-    return ch.churn_dataset(inputs.registered(spark, tables_dir), inputs.cancels(spark, tables_dir), window_days)
+    return ch.churn_dataset(inputs.registered_once(spark, tables_dir), inputs.cancels(spark, tables_dir), window_days)
 
 
 def churn_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,8 @@ def churn_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def churn_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ch.churn_summary(inputs.registered(spark, tables_dir), dataset(spark, tables_dir), WINDOW_DAYS)
+    reg = inputs.registered_once(spark, tables_dir)
+    return ch.churn_summary(reg, ch.churn_dataset(reg, inputs.cancels(spark, tables_dir), WINDOW_DAYS), WINDOW_DAYS)
 
 
 def run_churn_model(spark: SparkSession, tables_dir: str, out_dir: str, trees: int = 100, depth: int = 6) -> dict[str, str]:

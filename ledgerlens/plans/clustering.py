@@ -43,7 +43,7 @@ def rfm_segmentation_job(spark: SparkSession, tables_dir: str, k: int = 4) -> Da
         "customer_id", "recency", "frequency", "monetary", F.col("cluster").cast("int").alias("cluster"), "segment", "segment_rank"
     )
     write_segments_csv(result, out)
-    cm.silhouette(assigned, ["model"]).write.mode("overwrite").parquet(f"{out}/silhouette")
+    cm.sampled_silhouette(assigned, ["model"]).write.mode("overwrite").parquet(f"{out}/silhouette")
     seg.segment_profiles(result.withColumn("model", F.lit("kmeans"))).write.mode("overwrite").parquet(f"{out}/segment_profiles")
     return result
 
@@ -93,10 +93,9 @@ def assignment_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seg.assignment_confidence(gmm_segments(spark, tables_dir), 30, 0.6)
 
 
-def _micro_model(spark: SparkSession, tables_dir: str, micro: int = 256):
-    pts = _points(spark, tables_dir)
+def _micro_model(pts: DataFrame, micro: int = 256):
     assigned, centres, weights = cl.micro_clusters(pts, micro)
-    return pts, checkpointed(assigned), centres, weights
+    return checkpointed(assigned), centres, weights
 
 
 def _map_micro(assigned: DataFrame, labels: np.ndarray, conf: np.ndarray | None = None) -> DataFrame:
@@ -106,8 +105,8 @@ def _map_micro(assigned: DataFrame, labels: np.ndarray, conf: np.ndarray | None
     return assigned.join(F.broadcast(m), "cluster").select("customer_id", *cl.COORDS, F.col("_final").alias("cluster"), F.col("_conf").alias("confidence"))
 
 
-def ward_assignments(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
-    pts, assigned, centres, weights = _micro_model(spark, tables_dir)
+def ward_assignments(pts: DataFrame, k: int = 4) -> DataFrame:
+    assigned, centres, weights = _micro_model(pts)
     labels = cl.ward_merge(centres, weights, min(k, int((weights > 0).sum())))
     return _map_micro(assigned, labels)
 
@@ -116,14 +115,15 @@ def ward_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ward-linkage segmentation cut at four clusters. Customers are first
     reduced by k-means to 256 weighted micro-clusters, which Ward's
     criterion then merges; approximate by design."""
-    a = ward_assignments(spark, tables_dir).withColumn("model", F.lit("ward"))
-    w = a.join(rfm_points(spark, tables_dir).select("customer_id", "recency_w", "frequency_w", "monetary_w"), "customer_id")
+    pts = _points(spark, tables_dir)
+    a = ward_assignments(pts).withColumn("model", F.lit("ward"))
+    w = a.join(pts.select("customer_id", "recency_w", "frequency_w", "monetary_w"), "customer_id")
     named = seg.attach_segments(w, seg.label_segments(w))
     return named.select("customer_id", "cluster", "segment", "segment_rank")
 
 
-def density_assignments(spark: SparkSession, tables_dir: str, min_cluster_size: int = 30, min_samples: int = 5) -> DataFrame:
-    pts, assigned, centres, weights = _micro_model(spark, tables_dir)
+def density_assignments(pts: DataFrame, min_cluster_size: int = 30, min_samples: int = 5) -> DataFrame:
+    assigned, centres, weights = _micro_model(pts)
     labels, strength = cl.density_groups(centres, weights, min_cluster_size, min_samples)
     return _map_micro(assigned, labels, strength)
 
@@ -132,8 +132,9 @@ def density_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Density-based hierarchical segmentation (minimum cluster size 30):
     noise is −1 and confidence is membership strength. Runs on 256
     weighted k-means micro-clusters; approximate by design."""
-    a = density_assignments(spark, tables_dir).withColumn("model", F.lit("density"))
-    w = a.join(rfm_points(spark, tables_dir).select("customer_id", "recency_w", "frequency_w", "monetary_w"), "customer_id")
+    pts = _points(spark, tables_dir)
+    a = density_assignments(pts).withColumn("model", F.lit("density"))
+    w = a.join(pts.select("customer_id", "recency_w", "frequency_w", "monetary_w"), "customer_id")
     named = seg.attach_segments(w, seg.label_segments_with_outliers(w))
     return named.select("customer_id", "cluster", "confidence", "segment", "segment_rank")
 
@@ -147,8 +148,8 @@ def cluster_comparison_job(spark: SparkSession, tables_dir: str, k: int = 4) ->
     km = _kmeans_assign(pts.select("customer_id", *cl.COORDS), k).withColumn("confidence", F.lit(1.0))
     fit = cl.gmm_fit(pts, k, 5)
     gm = cl.gmm_assign(pts.select("customer_id", *cl.COORDS), fit)
-    wa = ward_assignments(spark, tables_dir, k)
-    de = density_assignments(spark, tables_dir)
+    wa = ward_assignments(pts, k)
+    de = density_assignments(pts)
     cols = ["model", "customer_id", "cluster", "confidence", *cl.COORDS]
     allm = (
         km.withColumn("model", F.lit("kmeans")).select(*cols)

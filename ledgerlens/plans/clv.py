@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import pearson_r_agg
+from ledgerlens.functions.columns import elapsed_days, pearson_r_agg
 from ledgerlens.functions.ranking import running_totals
 from ledgerlens.functions.stats import exact_quantiles
 from ledgerlens.operators import clv as cv
@@ -37,7 +37,7 @@ FROM per, e
 
 
 def summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cv.clv_summary(inputs.registered(spark, tables_dir))
+    return cv.clv_summary(inputs.registered_once(spark, tables_dir))
 
 
 def clv_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +57,11 @@ def _spend_population(s: DataFrame, cap_q: float | None = 0.99) -> DataFrame:
 def spend_independence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of purchase frequency with capped mean spend among
     repeat buyers; the spend model assumes they are independent."""
-    pop = _spend_population(summary(spark, tables_dir))
-    agg = pop.agg(
+    return spend_independence(summary(spark, tables_dir))
+
+
+def spend_independence(s: DataFrame) -> DataFrame:
+    agg = _spend_population(s).agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.first("_cap").alias("cap"),
         pearson_r_agg(F.col("frequency").cast("double"), F.col("m")).alias("pearson_r"),
@@ -154,7 +157,7 @@ def clv_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calibration_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calibration summary at 75% of the span and holdout purchase weeks."""
-    return cv.calibration_holdout(inputs.registered(spark, tables_dir))
+    return cv.calibration_holdout(inputs.registered_once(spark, tables_dir))
 
 
 def _calibration_predictions(cal: DataFrame, params: DataFrame) -> DataFrame:
@@ -183,11 +186,8 @@ def purchase_calibration_bins(spark: SparkSession, tables_dir: str) -> DataFrame
     return calibration_bins(_calibration_predictions(cal, point_params(spark, tables_dir)))
 
 
-def _holdout_order_values(spark: SparkSession, tables_dir: str, cal: DataFrame) -> DataFrame:
-    reg = inputs.registered(spark, tables_dir)
+def _holdout_order_values(reg: DataFrame) -> DataFrame:
     bounds = reg.agg(F.min("invoice_ts").alias("_first"), F.max("invoice_ts").alias("_last"))
-    from ledgerlens.functions.columns import elapsed_days
-
     cut = bounds.select(
         (F.col("_first") + F.make_dt_interval(F.floor(elapsed_days("_first", "_last") * F.lit(0.75)).cast("int"))).alias("_cal_end")
     )
@@ -195,20 +195,21 @@ def _holdout_order_values(spark: SparkSession, tables_dir: str, cal: DataFrame)
     return orders.groupBy("customer_id").agg(F.avg(F.col("order_revenue").cast("double")).alias("actual"))
 
 
-def spend_pairs(spark: SparkSession, tables_dir: str, cal: DataFrame, params: DataFrame) -> DataFrame:
+def spend_pairs(reg: DataFrame, cal: DataFrame, params: DataFrame) -> DataFrame:
     eligible = cal.filter((F.col("frequency_cal") > 0) & (F.col("monetary_value_cal") > 0) & (F.col("test_frequency") > 0))
     pred = eligible.crossJoin(F.broadcast(params)).select(
         "customer_id",
         cv.expected_spend(F.col("p"), F.col("q"), F.col("v"), F.col("frequency_cal"), F.col("monetary_value_cal")).alias("predicted"),
     )
-    return pred.join(_holdout_order_values(spark, tables_dir, cal), "customer_id")
+    return pred.join(_holdout_order_values(reg), "customer_id")
 
 
 def spend_validation_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted against actual holdout order value, trimmed at the larger
     of the two 99th percentiles."""
-    cal = checkpointed(calibration_holdout(spark, tables_dir))
-    pairs = checkpointed(spend_pairs(spark, tables_dir, cal, point_params(spark, tables_dir)))
+    reg = inputs.registered_once(spark, tables_dir)
+    cal = checkpointed(cv.calibration_holdout(reg))
+    pairs = checkpointed(spend_pairs(reg, cal, point_params(spark, tables_dir)))
     lim = exact_quantiles(pairs, {"predicted": [0.99], "actual": [0.99]}).select(
         F.greatest(F.col("predicted__q0"), F.col("actual__q0")).alias("_limit")
     )
@@ -340,7 +341,7 @@ def clv_prediction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = cv.clv_table(s, params, MONTHS, ANNUAL_RATE)
     scored.write.mode("overwrite").parquet(f"{out}/clv")
     result = spark.read.parquet(f"{out}/clv")
-    spend_independence_check(spark, tables_dir).write.mode("overwrite").parquet(f"{out}/spend_independence")
+    spend_independence(s).write.mode("overwrite").parquet(f"{out}/spend_independence")
     zero = result.select("customer_id", F.lit(0.0).alias("clv_p05"), F.lit(0.0).alias("clv_p95"))
     kpis(result, zero).drop("total_p05", "total_p95", "median_p05", "median_p95").write.mode("overwrite").parquet(f"{out}/kpis")
     write_clv_csv(result, out)
@@ -351,7 +352,8 @@ def clv_holdout_validation_job(spark: SparkSession, tables_dir: str, min_rows: i
     """Refit both models on the first 75% of the span and compare their
     predictions with holdout purchases and order values."""
     out = run_dir(spark, "clv_holdout_validation_job")
-    cal = checkpointed(calibration_holdout(spark, tables_dir))
+    reg = inputs.registered_once(spark, tables_dir)
+    cal = checkpointed(cv.calibration_holdout(reg))
     as_summary = cal.select(
         "customer_id",
         F.col("frequency_cal").alias("frequency"),
@@ -380,7 +382,7 @@ def clv_holdout_validation_job(spark: SparkSession, tables_dir: str, min_rows: i
     if n_sp >= min_rows:
         gg = cv.fit_gamma_gamma(pop)
         params = cv.params_frame(spark, {"r": 1.0, "alpha": 1.0, "a": 0.5, "b": 1.0, **gg})
-        pairs = spend_pairs(spark, tables_dir, cal, params)
+        pairs = spend_pairs(reg, cal, params)
         m = pairs.agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("mae"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning
+from ledgerlens.session import checkpointed
 from ledgerlens.sources.invoice_lines import read_lines_table, read_table
 
 
@@ -30,6 +31,18 @@ def registered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean(spark, tables_dir).filter(F.col("customer_id").isNotNull())
 
 
+def lines_once(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Columns of the clean lines, written to the shared folder, for analyses
+    that read the lines several times: they are cleaned only once."""
+    return checkpointed(clean(spark, tables_dir).select(*columns))
+
+
+def registered_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered customers' clean lines without descriptions, written like
+    those of :func:`lines_once`."""
+    return checkpointed(registered(spark, tables_dir).drop("description"))
+
+
 def cancels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cancellation_lines(filtered_lines(spark, tables_dir))
 

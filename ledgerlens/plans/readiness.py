@@ -12,6 +12,7 @@ from ledgerlens.plans import inputs
 
 # Minimum input sizes: customers for segments and lifetime value,
 # labelled customers for churn, weeks for forecasts.
+LINE_COLUMNS = ["customer_id", "invoice", "invoice_ts", "stock_code", "quantity", "revenue"]
 REQUIRED = {"segments": 3, "churn": 100, "clv": 50, "forecast": 8}
 
 
@@ -19,7 +20,7 @@ def analysis_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per analysis: input size, the minimum it needs, whether it
     is enough (churn also needs both outcomes), and the largest allowed
     parameter (segments: k; churn: window in days)."""
-    lines = inputs.clean(spark, tables_dir)
+    lines = inputs.lines_once(spark, tables_dir, *LINE_COLUMNS)
     reg = lines.filter(F.col("customer_id").isNotNull())
     cust = reg.agg(
         F.count_distinct("customer_id").cast("bigint").alias("n"),
