@@ -25,8 +25,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    groups = checkpointed(near_duplicates.near_duplicate_groups(docs.select("doc_id", "text")).filter("doc_id IS NOT NULL"))
+    """Keep the first document of every near-duplicate group: documents that
+    share 80% of their runs of five words."""
+    found = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"), similarity=0.8, length=5)
+    groups = checkpointed(found.filter("doc_id IS NOT NULL"))
     ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
     # Written first, so that their true sizes decide how they are joined to the texts.
     extra = checkpointed(ids.filter("doc_id <> first OR n > 1").select("doc_id"))

@@ -1,6 +1,6 @@
 """Groups near-duplicate documents by SetSketch registers.
 
-A document is the set of its runs of three words. Its sketch has 168 registers
+A document is the set of its runs of three (or another number of) words. Its sketch has 168 registers
 that hold exponentially spaced, truncated minima of hashes: the register of a
 union is the larger one, and two registers agree about as often as the sets
 share elements. The work goes in steps:
@@ -16,7 +16,7 @@ share elements. The work goes in steps:
 4. The confirmed links give the groups.
 
 Null, empty and blank texts have no words and are linked with nothing.
-Documents of one or two words are one run. Rows that share an id count as one
+Documents of fewer words than a run has are one run. Rows that share an id count as one
 document when groups are formed; a row without an id is alone and its group is
 null. An empty table gives an empty result.
 """
@@ -41,14 +41,14 @@ SIMILARITY = 0.85
 BANDS, BAND = 24, 7
 REGISTERS = BANDS * BAND
 BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 1
-#: How far an estimate may fall short of the threshold before the pair is given up: four standard errors.
-MARGIN = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
+#: How far an estimate may fall short of the threshold before the pair is given up, in standard errors.
+MARGIN = 4
 BLOCK_ELEMENTS = 100_000
 REMEMBERED = 150_000
 
 _random = np.random.default_rng(20240101)
 FACTORS = _random.integers(0, 1 << 63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-PLACES = _random.integers(0, 1 << 63, (3, max(RUN, BAND)), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+PLACES = _random.integers(0, 1 << 63, (3, BAND), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class WordHashes(dict):
@@ -69,14 +69,14 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def word_runs(text: str | None) -> np.ndarray:
-    """Sorted distinct hashes of the runs of three words in ``text``."""
+def word_runs(text: str | None, length: int = RUN) -> np.ndarray:
+    """Sorted distinct hashes of the runs of ``length`` (up to seven) words."""
     words = (text or "").encode("utf-8", "replace").lower().split()
     hashes = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
-    if 0 < len(words) < RUN:
-        hashes = np.concatenate([hashes, np.zeros(RUN - len(words), np.uint64)])
-    n = max(0, len(hashes) - RUN + 1)
-    return np.unique(mixed(sum(hashes[k : k + n] * PLACES[0, k] for k in range(RUN)))) if n else hashes
+    if 0 < len(words) < length:
+        hashes = np.concatenate([hashes, np.zeros(length - len(words), np.uint64)])
+    n = max(0, len(hashes) - length + 1)
+    return np.unique(mixed(sum(hashes[k : k + n] * PLACES[0, k] for k in range(length)))) if n else hashes
 
 
 def registers(elements: np.ndarray) -> np.ndarray:
@@ -89,14 +89,14 @@ def registers(elements: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(spread) / np.log(BASE)), 0, TOP).astype("<u2")
 
 
-def sketches(docs: DataFrame) -> DataFrame:
+def sketches(docs: DataFrame, length: int = RUN) -> DataFrame:
     """``n_shingles``, ``set_id``, ``registers`` and ``bands`` per document."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                elements = word_runs(text)
+                elements = word_runs(text, length)
                 if len(elements):
                     found = registers(elements)
                     bands = mixed((found.reshape(BANDS, BAND).astype(np.uint64) * PLACES[1, :BAND]).sum(axis=1))
@@ -128,10 +128,11 @@ def estimated(one: np.ndarray, others: np.ndarray, size: int, sizes: np.ndarray)
     return high
 
 
-def confirmed_links(members: pd.DataFrame, similarity: float) -> list[tuple[int, int]]:
+def confirmed_links(members: pd.DataFrame, similarity: float, length: int = RUN) -> list[tuple[int, int]]:
     """Links that connect all documents of a block (or of two) which similar
     pairs connect; pairs that earlier links connect are passed over."""
-    sets = [word_runs(t) for t in members["text"]]
+    sets = [word_runs(t, length) for t in members["text"]]
+    margin = MARGIN * (similarity * (1 - similarity) / REGISTERS) ** 0.5
     ids, blocks = members["doc_id"].tolist(), members["block"].to_numpy()
     sketch = np.frombuffer(b"".join(members["registers"]), "<u2").reshape(-1, REGISTERS)
     sizes = np.array([len(s) for s in sets], float)
@@ -144,7 +145,7 @@ def confirmed_links(members: pd.DataFrame, similarity: float) -> list[tuple[int,
         if not len(rest):
             continue
         likely = estimated(sketch[i], sketch[rest], sizes[i], sizes[rest])
-        for j in rest[np.argsort(-likely, kind="stable")][: int((likely >= similarity - MARGIN).sum())]:
+        for j in rest[np.argsort(-likely, kind="stable")][: int((likely >= similarity - margin).sum())]:
             if root[i] != root[j]:
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * common >= round(100 * similarity) * (len(sets[i]) + len(sets[j]) - common):
@@ -153,7 +154,7 @@ def confirmed_links(members: pd.DataFrame, similarity: float) -> list[tuple[int,
     return links
 
 
-def links_in_clusters(docs: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+def links_in_clusters(docs: DataFrame, members: DataFrame, similarity: float, length: int = RUN) -> DataFrame:
     """Confirmed links ``a``, ``b`` between ``members`` (``doc_id``,
     ``text_hash``, ``registers``, ``n_shingles``, ``cluster``)."""
     blocks = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS).cast("int").alias("n"))
@@ -175,15 +176,16 @@ def links_in_clusters(docs: DataFrame, members: DataFrame, similarity: float) ->
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(confirmed_links(group, similarity), columns=["a", "b"])
+        return pd.DataFrame(confirmed_links(group, similarity, length), columns=["a", "b"])
 
     return texts.join(dealt, ["doc_id", "text_hash"]).groupBy("cluster", "p", "q").applyInPandas(run, "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, length: int = RUN) -> DataFrame:
     """``n_shingles`` and ``component_id``, the smallest id that links reach,
-    for every row of ``docs`` (``doc_id``, ``text``)."""
-    sketched = checkpointed(sketches(docs))
+    for every row of ``docs`` (``doc_id``, ``text``). Documents are linked whose
+    runs of ``length`` words are at least as similar as ``similarity``."""
+    sketched = checkpointed(sketches(docs, length))
     known = sketched.filter("doc_id IS NOT NULL")
     first = F.min(F.struct("doc_id", "text_hash"))
     classes = known.groupBy("set_id").agg(first.alias("f")).select("set_id", "f.*")
@@ -194,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     met = bands.join(leaders, "band").select("a", F.col("doc_id").alias("b"))
     clusters = connected_components(met).withColumnsRenamed({"node": "doc_id", "component": "cluster"})
     members = checkpointed(standing.drop("bands", "set_id").join(clusters, "doc_id"))
-    groups = connected_components(links_in_clusters(docs, members, similarity))
+    groups = connected_components(links_in_clusters(docs, members, similarity, length))
     of_class = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "doc_id").alias("component_id")
     )

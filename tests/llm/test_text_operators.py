@@ -185,7 +185,8 @@ def test_components_of_a_path_a_star_and_a_ring(spark):
     assert groups == {k: 0 for k in range(21)} | {k: 30 for k in [*range(30, 40), 50]} | {k: 60 for k in (60, 61, 62)}
 
 
-def test_near_duplicates_equal_an_exact_search(spark, monkeypatch):
+@pytest.mark.parametrize(("length", "percent"), [(3, 85), (5, 80)])
+def test_near_duplicates_equal_an_exact_search(spark, monkeypatch, length, percent):
     rng, rows = random.Random(6), []
     for group in range(12):
         base = prose(rng.randint(60, 200), 100 + group).split()
@@ -194,14 +195,15 @@ def test_near_duplicates_equal_an_exact_search(spark, monkeypatch):
             for _ in range(rng.randint(0, 4)):
                 copy[rng.randrange(len(copy))] = rng.choice(WORDS)
             rows.append((len(rows), " ".join(copy)))
-    sets = {i: {tuple(t.split()[k : k + 3]) for k in range(len(t.split()) - 2)} for i, t in rows}
+    sets = {i: {tuple(t.split()[k : k + length]) for k in range(len(t.split()) - length + 1)} for i, t in rows}
     parent = {i: i for i in sets}
     for _ in range(8):
         for i, j in itertools.combinations(sets, 2):
-            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 parent[i] = parent[j] = min(parent[i], parent[j])
     monkeypatch.setattr(near_duplicates, "BLOCK_ELEMENTS", 500)
-    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs, percent / 100, length).collect()
     assert {r.doc_id: r.component_id for r in found} == parent
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in found)
 
