@@ -1,12 +1,15 @@
 """Finds personal data and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Each distinct value is a protected entity. Words near an entity may reveal it
-even when the value itself is masked, so the corpus is asked how much a word
+Each distinct value is a protected entity. Other words of its texts may reveal
+it even when the value itself is masked, so the corpus is asked how much a word
 tells: the pointwise mutual information of word and entity, as a share of the
-information in the entity. A word that tells nearly all, in enough different
-surroundings, is reported as a ``term`` wherever it occurs. Surroundings are
-compared so that copies of one text aren't taken for independent evidence.
+information in the entity. A word that tells nearly all is reported as a
+``term`` wherever it occurs. One that is never seen without the entity tells
+all, however rare it is; one that is must be seen with it often enough for a
+confidence bound. All frequencies count surroundings that are equal on either
+side once, so that edited copies of one text aren't taken for independent
+evidence.
 
 Null and empty texts have no spans. Rows that repeat in full get equal results
 and count as one text. A row without an id is searched like any other. An
@@ -28,10 +31,11 @@ from ledgerlens.llm.text import documents
 from ledgerlens.session import checkpointed
 
 KINDS = ("email", "ip", "card", "phone", "term")
-NEAR_WORDS = 8
-LEAST_SURROUNDINGS = 5
 DISCLOSED = 0.9
-SLOTS = 1 << 22
+#: Standard errors of a one-sided bound of 95%.
+CERTAIN = 1.645
+LEAST_SLOTS, MOST_SLOTS = 1 << 22, 1 << 29
+ROWS_AT_ONCE = 100_000
 REMEMBERED = 150_000
 SPANS = "array<struct<start:int,kind:int,end:int>>"
 
@@ -95,41 +99,81 @@ def personal_spans(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def surroundings(docs: DataFrame) -> DataFrame:
-    """Words near each entity: ``entity``, ``term`` (empty for the entity
-    itself) and ``around``, a hash of the two words on either side."""
+def spelled(text: str) -> list[str]:
+    """Words of a text in lower case, in order."""
+    lower = text.lower()
+    return WORD.findall(lower) if len(lower) == len(text) else [w.lower() for w in WORD.findall(text)]
+
+
+def around(before: list[str], after: list[str]) -> tuple[int, int]:
+    """Hashes of the two closest words on each side."""
+    return xxhash.xxh32_intdigest(" ".join(before[-2:])) >> 1, xxhash.xxh32_intdigest(" ".join(after[:2])) >> 1
+
+
+def ways(which: Column | None = None) -> Column:
+    """Numbers of different surroundings on each side; an edit beside a word
+    changes one of them, another text both."""
+    sides = [F.col(c) if which is None else F.when(which, F.col(c)) for c in ("before", "after")]
+    return F.struct(*[F.countDistinct(c).alias(n) for c, n in zip(sides, ("before", "after"), strict=True)])
+
+
+def fewer(counts: Column) -> Column:
+    return F.least(counts["before"], counts["after"])
+
+
+def companions(docs: DataFrame) -> DataFrame:
+    """Entities and the other words of their texts: ``text_hash``, ``entity``
+    or ``term`` (the other is null) and hashes of the words ``before`` and
+    ``after`` its first place in the text."""
+    columns = ["text_hash", "entity", "term", "before", "after"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows: list[tuple[int, int | None, str | None, int, int]] = []
+
+        def table() -> pd.DataFrame:
+            return pd.DataFrame(rows, columns=columns).astype({"entity": "Int64"})
+
         for batch in batches:
-            rows = set()
             for number, text in zip(batch["text_hash"], batch["text"], strict=True):
+                entities, rest, done = {}, [], 0
                 for start, _, end in personal_spans(text):
                     entity = xxhash.xxh3_64_intdigest(text[start:end].lower()) >> 1
-                    before = WORD.findall(text[max(0, start - 300) : start].lower())[-NEAR_WORDS:]
-                    after = WORD.findall(text[end : end + 300].lower())[:NEAR_WORDS]
-                    rows.add((number, entity, "", 0))
-                    for term in {*before, *after}:
-                        closest = [w for w in before if w != term][-2:] + [w for w in after if w != term][:2]
-                        rows.add((number, entity, term, xxhash.xxh3_64_intdigest(" ".join(closest)) >> 1))
-            yield pd.DataFrame(sorted(rows), columns=["text_hash", "entity", "term", "around"])
-
-    kept = docs.select(F.xxhash64("text").alias("text_hash"), "text").filter(F.col("text").rlike("[0-9@]"))
-    return kept.mapInPandas(run, "text_hash long, entity long, term string, around long")
+                    sides = around(spelled(text[max(0, start - 100) : start]), spelled(text[end : end + 100]))
+                    entities.setdefault(entity, sides)
+                    rest.append(text[done:start])
+                    done = max(done, end)
+                if not entities:
+                    continue
+                words = spelled(text)
+                first = {w: k for k, w in reversed(list(enumerate(words)))}
+                outside = first.keys() & set(spelled(" ".join([*rest, text[done:]])))
+                places = [(w, *around(words[max(0, (k := first[w]) - 2) : k], words[k + 1 : k + 3])) for w in outside]
+                rows += [(number, entity, None, *sides) for entity, sides in entities.items()]
+                rows += [(number, None, *place) for place in places]
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield table()
+                    rows.clear()
+        yield table()
+
+    kept = docs.select(F.xxhash64("text").alias("text_hash"), "text").filter(F.col("text").rlike("[0-9@]")).distinct()
+    return kept.mapInPandas(run, "text_hash long, entity long, term string, before int, after int")
 
 
 def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Where ``terms`` occur: ``doc_id``, ``text_hash``, ``term``, ``start``
-    and ``end``. Texts are searched by a table of hash slots, whose size is
-    fixed however many terms there are; a join then removes the words that
-    only share a slot."""
-    slot = F.udf(lambda t: xxhash.xxh3_64_intdigest(t) % SLOTS, "int")
+    """Where ``terms`` occur: ``doc_id``, ``text_hash``, ``term``, ``start``,
+    ``end`` and hashes of the words ``before`` and ``after`` its first place in
+    the text. Texts are searched by a table of hash slots, a bit each and sixteen or more
+    for a term; a join then removes the words that only share a slot."""
+    terms = checkpointed(terms.select("term").distinct())
+    slots = min(MOST_SLOTS, max(LEAST_SLOTS, 1 << (16 * terms.count()).bit_length()))
+    slot = F.udf(lambda t: xxhash.xxh3_64_intdigest(t) % slots, "int")
     used = terms.select(slot("term").alias("slot")).distinct().toPandas()["slot"].to_numpy(int)
-    table = np.zeros(SLOTS, bool)
+    table = np.zeros(slots, bool)
     table[used] = True
     marked = np.packbits(table).tobytes() if len(used) else b""
 
     def is_marked(term: str) -> bool:
-        at = xxhash.xxh3_64_intdigest(term) % SLOTS
+        at = xxhash.xxh3_64_intdigest(term) % slots
         return bool(marked[at >> 3] & (128 >> (at & 7)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,45 +182,94 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for k, text in enumerate(batch["text"] if marked else []):
-                lower = (text or "").lower()
-                words = set(WORD.findall(lower))
-                new = words - seen
-                wanted.update(filter(is_marked, new))
+                words = spelled(text or "")
+                distinct = set(words)
+                new = distinct - seen
                 if len(seen) > REMEMBERED:
                     seen.clear()
+                    wanted.clear()
+                    new = distinct
+                wanted.update(filter(is_marked, new))
                 seen.update(new)
-                if not words.isdisjoint(wanted):
+                if not distinct.isdisjoint(wanted):
                     # Offsets are those of the text, whose length lower case may change.
-                    places = WORD.finditer(lower if len(lower) == len(text) else text)
-                    rows += [(k, p[0].lower(), *p.span()) for p in places if p[0].lower() in wanted]
-            hits = pd.DataFrame(rows, columns=["k", "term", "start", "end"])
+                    first: dict[str, tuple[int, int]] = {}
+                    for at, (word, place) in enumerate(zip(words, WORD.finditer(text), strict=False)):
+                        if word in wanted:
+                            if word not in first:
+                                first[word] = around(words[max(0, at - 2) : at], words[at + 1 : at + 3])
+                            rows.append((k, word, *place.span(), *first[word]))
+            hits = pd.DataFrame(rows, columns=["k", "term", "start", "end", "before", "after"])
             ids = batch[["doc_id", "text_hash"]].iloc[hits.pop("k").to_numpy(dtype=int)].reset_index(drop=True)
             yield pd.concat([ids, hits], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-        .mapInPandas(run, f"doc_id {id_type}, text_hash long, term string, start int, end int")
-        .join(terms.select("term").distinct(), "term")
+        .mapInPandas(run, f"doc_id {id_type}, text_hash long, term string, start int, end int, before int, after int")
+        .join(terms, "term")
     )
 
 
+def discloses(together: Column, apart: Column, with_entity: Column, texts: float, disclosed: float) -> Column:
+    """Whether a word tells the share ``disclosed`` of an entity's information,
+    from the surroundings in which it is seen with and without it. The bound
+    must reach the same frequency, or one half where that is less."""
+    n = together + apart
+    p, z = together / n, CERTAIN**2 / n
+    least = (p + z / 2 - CERTAIN * F.sqrt(p * (1 - p) / n + z / (4 * n))) / (1 + z)
+    needed = F.pow(F.least(with_entity / texts, F.lit(1.0)), F.lit(1 - disclosed))
+    return (apart == 0) | ((p >= needed) & (least >= F.least(needed, F.lit(0.5))))
+
+
+def rare_words(words: DataFrame, held: DataFrame, texts: float, disclosed: float) -> DataFrame:
+    """Each ``term`` that may disclose an entity by bounds that are cheap to
+    gather: it is seen with one in no more texts than hold it, and in at least
+    as many surroundings as set bits of 64."""
+    most = held.groupBy("text_hash").agg(F.max("holding").alias("most"))
+    bits = [F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, {side} % 64)"))) for side in ("before", "after")]
+    seen = words.join(most, "text_hash").groupBy("term")
+    seen = seen.agg(F.max("most").alias("most"), F.count("*").alias("n"), F.least(*bits).alias("ways"))
+    apart = F.greatest(F.col("ways") - F.col("most"), (F.col("n") > F.col("most")).cast("int"))
+    return checkpointed(seen.filter(discloses(F.col("most"), apart, F.lit(1), texts, disclosed)).select("term"))
+
+
 def disclosing_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     """Spans of the terms that reveal an entity: ``doc_id``, ``text_hash`` and
     ``terms``, one row per text that has any."""
-    near = surroundings(docs).groupBy("entity", "term", "around").agg(F.countDistinct("text_hash").alias("n"))
-    pairs = checkpointed(near.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("ways")))
-    entities = pairs.filter("term = ''").select("entity", F.col("together").alias("with_entity"))
+    texts = float(max(2, docs.count()))
+    near = checkpointed(companions(docs))
+    holders, words = near.filter("entity IS NOT NULL").drop("term"), near.filter("term IS NOT NULL").drop("entity")
+    entities = checkpointed(
+        holders.groupBy("entity").agg(fewer(ways()).alias("with_entity"), F.count("*").alias("holding"))
+    )
+    held = checkpointed(holders.select("entity", "text_hash").join(entities, "entity"))
+    rare = words.join(rare_words(words, held, texts, disclosed), "term", "left_semi")
+    pairs = rare.join(held, "text_hash").groupBy("entity", "term", "with_entity")
+    pairs = pairs.agg(ways().alias("together"), F.count("*").alias("texts"))
+    every = rare.groupBy("term").agg(ways().alias("all"), F.count("*").alias("all_texts"))
+    # Texts without any entity can only add surroundings in which a word stands apart.
+    apart = F.greatest(
+        F.least(*[F.col("all")[side] - F.col("together")[side] for side in ("before", "after")]),
+        (F.col("all_texts") > F.col("texts")).cast("int"),
+    )
     likely = checkpointed(
-        pairs.filter((F.col("term") != "") & (F.col("ways") >= LEAST_SURROUNDINGS) & (2 * F.col("ways") >= F.col("together")))
-        .join(entities, "entity")
+        pairs.join(every, "term")
+        .filter(discloses(fewer(F.col("together")), apart, F.col("with_entity"), texts, disclosed))
+        .select("entity", "term", "with_entity")
     )
     found = checkpointed(occurrences(docs, likely))
-    with_term = found.groupBy("term").agg(F.countDistinct("text_hash").alias("with_term"))
-    n = float(max(2, docs.count()))
-    tells = F.log(F.col("together") * n / (F.col("with_entity") * F.col("with_term")))
+    held = held.select("entity", "text_hash", F.lit(True).alias("held"))
+    seen = found.select("term", "text_hash", "before", "after").distinct().join(likely, "term").join(held, ["entity", "text_hash"], "left")
     telling = (
-        likely.join(with_term, "term").filter(tells >= disclosed * F.log(n / F.col("with_entity"))).select("term").distinct()
+        seen.groupBy("entity", "term", "with_entity")
+        .agg(
+            fewer(ways(F.col("held"))).alias("together"),
+            fewer(ways(F.col("held").isNull())).alias("apart"),
+        )
+        .filter(discloses(F.col("together"), F.col("apart"), F.col("with_entity"), texts, disclosed))
+        .select("term")
+        .distinct()
     )
     span = F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")
     return found.join(telling, "term").groupBy("doc_id", "text_hash").agg(F.collect_set(span).cast(SPANS).alias("terms"))

@@ -263,6 +263,19 @@ def test_words_that_give_an_address_away_are_masked(spark, docs):
     assert disclosure.with_spans(docs.drop("spans")).count() == len(ODD)
 
 
+def test_names_far_from_a_rare_address_and_among_copies_are_masked(spark):
+    """The names and addresses are made up."""
+    rows = [(0, f"Quibbert {prose(30, 1)} q@one.example"), *((100 + k, prose(60, 200 + k)) for k in range(300))]
+    letters = [f"{prose(12, k)} Zorblax {prose(12, k + 50)} z@q.example {prose(12, k + 99)}" for k in range(1, 7)]
+    copies = [f"{letters[0]} {prose(1, 900 + k)}" for k in range(100)]
+    rows += [(1000 + k, t) for k, t in enumerate([*letters, *copies])] + [(1, f"only Zorblax {prose(30, 77)}")]
+    found = disclosure.with_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.m for r in found.select("doc_id", disclosure.masked(F.col("text"), F.col("spans")).alias("m")).collect()}
+    assert texts[0].startswith("<term> ") and texts[0].endswith(" <email>")
+    assert not any("Zorblax" in t for t in texts.values())
+    assert all(texts[k] == t for k, t in rows if 100 <= k < 1000)
+
+
 def test_fingerprints_estimate_likeness(spark):
     rows = [(1, LONG), (2, LONG), (3, EDITED), (4, prose(300, 2)), (5, None), (6, ""), (7, "one"), (8, "one two")]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
