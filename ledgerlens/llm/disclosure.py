@@ -163,18 +163,22 @@ def occurrences(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Where ``terms`` occur: ``doc_id``, ``text_hash``, ``term``, ``start``,
     ``end`` and hashes of the words ``before`` and ``after`` its first place in
     the text. Texts are searched by a table of hash slots, a bit each and sixteen or more
-    for a term; a join then removes the words that only share a slot."""
+    for a term; a word has two, and a join then removes those that only share them."""
     terms = checkpointed(terms.select("term").distinct())
     slots = min(MOST_SLOTS, max(LEAST_SLOTS, 1 << (16 * terms.count()).bit_length()))
-    slot = F.udf(lambda t: xxhash.xxh3_64_intdigest(t) % slots, "int")
-    used = terms.select(slot("term").alias("slot")).distinct().toPandas()["slot"].to_numpy(int)
-    table = np.zeros(slots, bool)
-    table[used] = True
-    marked = np.packbits(table).tobytes() if len(used) else b""
+
+    def places_of(term: str) -> list[int]:
+        digest = xxhash.xxh3_64_intdigest(term)
+        return [digest % slots, (digest >> 32) % slots]
+
+    slot = F.explode(F.udf(lambda t: places_of(t), "array<int>")("term"))
+    used = terms.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy(np.int32)
+    table = np.zeros(slots >> 3, np.uint8)
+    np.bitwise_or.at(table, used >> 3, (128 >> (used & 7)).astype(np.uint8))
+    marked = table.tobytes() if len(used) else b""
 
     def is_marked(term: str) -> bool:
-        at = xxhash.xxh3_64_intdigest(term) % slots
-        return bool(marked[at >> 3] & (128 >> (at & 7)))
+        return all(marked[at >> 3] & (128 >> (at & 7)) for at in places_of(term))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[str] = set()
