@@ -49,11 +49,13 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Use each document as often as the target mixture asks, to the nearest
-    whole number."""
+    """Use documents as often as the target mixture asks. Those of the domain
+    with the largest target stay as they are, once each."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     mixed = mixing.with_rates(docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text"), labels)
-    copies = F.round("rate").cast("int")
+    main = list(mixing.DOMAINS).index(max(mixing.TARGETS, key=mixing.TARGETS.get))
+    of_main = F.get("posteriors", F.lit(main)) >= F.array_max("posteriors")
+    copies = F.when(of_main, 1).otherwise(mixing.whole_copies())
     return mixed.filter(copies > 0).select("_doc", F.explode(F.sequence(F.lit(1), copies))).select("_doc.*")
 
 

@@ -114,6 +114,13 @@ def with_rates(
     return with_posteriors(docs, machines).withColumn("rate", found)
 
 
+def whole_copies() -> Column:
+    """``rate`` rounded up or down by a hash of the id, so that whole copies
+    meet the targets too."""
+    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
+    return F.floor(F.col("rate") + chance).cast("int")
+
+
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates that bring the ``documents`` table to five per cent of toxic
     words, by the posteriors learned from ``labels``. ``copies`` is the rate
@@ -123,5 +130,4 @@ def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     machines = domain_machines(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), DOMAINS)
     members = checkpointed(with_posteriors(docs, machines).drop("text"))
     found, _, _ = fit_rates(members, [TARGETS[d] for d in DOMAINS])
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
-    return members.withColumn("rate", found).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    return members.withColumn("rate", found).withColumn("copies", whole_copies())

@@ -215,6 +215,15 @@ def test_near_duplicates_of_odd_rows(docs, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_mixing_keeps_clean_documents_and_some_toxic_ones(spark, tmp_path):
+    rows = [(k, prose(40, k) if k % 8 else " ".join([f"{w}$$" for w in prose(40, k).split()])) for k in range(800)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    texts.select("doc_id", (F.col("doc_id") % 8 == 0).cast("int").alias("toxic")).write.parquet(str(tmp_path / "labels.parquet"))
+    ids = [r.doc_id for r in corpus_pipeline.mix_to_targets(spark, texts, str(tmp_path)).collect()]
+    assert sorted(i for i in ids if i % 8) == [k for k in range(800) if k % 8]
+    assert sum(i % 8 == 0 for i in ids) / len(ids) == pytest.approx(0.05, abs=0.015)
+
+
 def test_rates_meet_the_targets(spark):
     rows = [(100, [0.9, 0.1]), (50, [0.2, 0.8]), (200, [0.5, 0.5]), (0, [0.5, 0.5])]
     members = spark.createDataFrame(rows, "n_words long, posteriors array<double>")
