@@ -6,7 +6,8 @@ union is the larger one, and two registers agree about as often as the sets
 share elements. The work goes in steps:
 
 1. Documents with equal sets form a class, and one of them stands for it.
-2. Bands of seven registers are hashed. Classes that meet in any band are
+2. Bands of up to seven registers are hashed, fewer for a lower similarity, so
+   that pairs at the threshold are hardly ever missed. Classes that meet in any band are
    candidates; each is tied to the first one of its band, not to all others,
    and connected candidates form a cluster.
 3. Within a cluster, a joint likelihood of the registers and the set sizes
@@ -38,8 +39,9 @@ from ledgerlens.session import checkpointed
 
 RUN = 3
 SIMILARITY = 0.85
-BANDS, BAND = 24, 7
-REGISTERS = BANDS * BAND
+REGISTERS, BAND = 168, 7
+#: Largest chance that a pair at the threshold meets in no band.
+MISSED = 1 / 4000
 BASE, RATE, TOP = 1.001, 20.0, (1 << 16) - 1
 #: How far an estimate may fall short of the threshold before the pair is given up, in standard errors.
 MARGIN = 4
@@ -89,8 +91,16 @@ def registers(elements: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(spread) / np.log(BASE)), 0, TOP).astype("<u2")
 
 
-def sketches(docs: DataFrame, length: int = RUN) -> DataFrame:
+def band_width(similarity: float) -> int:
+    """Registers in a band: the most with which pairs of this similarity meet."""
+    fits = (w for w in range(BAND, 1, -1) if (1 - similarity**w) ** (REGISTERS // w) <= MISSED)
+    return next(fits, 1)
+
+
+def sketches(docs: DataFrame, length: int = RUN, similarity: float = SIMILARITY) -> DataFrame:
     """``n_shingles``, ``set_id``, ``registers`` and ``bands`` per document."""
+    width = band_width(similarity)
+    n_bands = REGISTERS // width
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,8 +109,8 @@ def sketches(docs: DataFrame, length: int = RUN) -> DataFrame:
                 elements = word_runs(text, length)
                 if len(elements):
                     found = registers(elements)
-                    bands = mixed((found.reshape(BANDS, BAND).astype(np.uint64) * PLACES[1, :BAND]).sum(axis=1))
-                    bands = (bands * PLACES[2, 0] + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                    bands = mixed((found[: n_bands * width].reshape(n_bands, width).astype(np.uint64) * PLACES[1, :width]).sum(axis=1))
+                    bands = (bands * PLACES[2, 0] + np.arange(n_bands, dtype=np.uint64)).view(np.int64)
                     set_id = hashlib.blake2b(elements.tobytes(), digest_size=16).digest()
                     rows.append((len(elements), set_id, found.tobytes(), bands))
                 else:
@@ -185,7 +195,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, lengt
     """``n_shingles`` and ``component_id``, the smallest id that links reach,
     for every row of ``docs`` (``doc_id``, ``text``). Documents are linked whose
     runs of ``length`` words are at least as similar as ``similarity``."""
-    sketched = checkpointed(sketches(docs, length))
+    sketched = checkpointed(sketches(docs, length, similarity))
     known = sketched.filter("doc_id IS NOT NULL")
     first = F.min(F.struct("doc_id", "text_hash"))
     classes = known.groupBy("set_id").agg(first.alias("f")).select("set_id", "f.*")

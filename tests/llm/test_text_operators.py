@@ -215,6 +215,15 @@ def test_near_duplicates_of_odd_rows(docs, nothing):
     assert near_duplicates.near_duplicate_groups(nothing).count() == 0
 
 
+def test_pairs_of_a_low_similarity_are_found(spark):
+    rows = []
+    for k in range(30):
+        words = prose(170, 3000 + k).split()
+        rows += [(2 * k, " ".join(words[:100])), (2 * k + 1, " ".join(words[:70] + words[100:130]))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 0.5).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_mixing_keeps_clean_documents_and_some_toxic_ones(spark, tmp_path):
     rows = [(k, prose(40, k) if k % 8 else " ".join([f"{w}$$" for w in prose(40, k).split()])) for k in range(800)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
