@@ -14,21 +14,17 @@ and the text column are read.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.llm.byte_bpe import ByteEncoder, read_ranks
 from ledgerlens.llm.text import documents
 
-#: How byte-level BPE splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 ROW_TOKENS = 2048
 BLOCK_TOKENS = 4_000_000
 
@@ -98,12 +94,6 @@ def packed_rows(segments: list[tuple[object, int, np.ndarray]], row_tokens: int,
     return pd.DataFrame(out, columns=["input_ids", "position_ids", "cu_seqlens", "doc_ids", "doc_offsets"])
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """The vocabulary of a tiktoken rank file (tens of thousands of entries)."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
 def pack(
     docs: DataFrame, rank_file: str | None = None, row_tokens: int = ROW_TOKENS, block_tokens: int = BLOCK_TOKENS
 ) -> DataFrame:
@@ -121,11 +111,11 @@ def pack(
     dtype = "<u2" if max(end + 1, row_tokens) <= 1 << 16 else "<u4"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encoder = ByteEncoder(ranks)
         segments, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end], dtype)
+                ids = np.append(encoder.encode(text or ""), end).astype(dtype)
                 doc_id = None if pd.isna(doc_id) else doc_id
                 segments += [(doc_id, at, ids[at : at + row_tokens]) for at in range(0, len(ids), row_tokens)]
                 held += len(ids)
