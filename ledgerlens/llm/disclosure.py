@@ -95,6 +95,7 @@ def personal_spans(text: str | None) -> list[tuple[int, int, int]]:
     if DIGITS.search(text) or "." in text:
         found += [(s, 1, e) for s, e in addresses(text)]
         found += [(s, 2, e) for s, e in cards(text)]
+    if "+" in text:
         found += [(s, 3, e) for s, e in phones(text)]
     return sorted(found)
 
@@ -318,14 +319,16 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def number_of(kind: int) -> Column:
+    """How many spans are of a kind (a place in ``KINDS``)."""
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data and disclosing terms in the whole ``documents`` table."""
     found = with_spans(documents(spark, tables_dir).select("doc_id", "text"))
     patterned = F.filter("spans", lambda s: s["kind"] < KINDS.index("term"))
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-        for k in range(len(KINDS) - 1)
-    ]
+    counts = [number_of(k) for k in range(KINDS.index("term"))]
     return found.select(
         "doc_id", *counts, F.sha2(listed(patterned), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
