@@ -140,7 +140,8 @@ def auc_by(scored: DataFrame, score: str = "churn_prob", label: str = "churned",
     keys = keys or []
     c = _cumulative(scored, score, label, keys)
     tp_prev = F.col("_tp") - F.col("_pos")
-    area = (F.col("_neg") / F.col("_N")) * ((tp_prev + F.col("_tp")) / F.col("_P")) / F.lit(2.0)
+    # Where a class is absent its count is 0 and the area null.
+    area = F.try_divide(F.col("_neg"), F.col("_N")) * F.try_divide(tp_prev + F.col("_tp"), F.col("_P")) / F.lit(2.0)
     agg = c.groupBy(*keys).agg(F.sum(area).alias("auc"), F.first("_P").alias("_P"), F.first("_N").alias("_N"))
     return agg.select(*keys, F.when((F.col("_P") > 0) & (F.col("_N") > 0), F.col("auc")).alias("auc"))
 
@@ -152,7 +153,8 @@ def roc_curve(scored: DataFrame, score: str = "churn_prob", label: str = "churne
     c = _cumulative(scored, score, label, [])
     ok = (F.col("_P") > 0) & (F.col("_N") > 0)
     tp_prev = F.col("_tp") - F.col("_pos")
-    area = (F.col("_neg") / F.col("_N")) * ((tp_prev + F.col("_tp")) / F.col("_P")) / F.lit(2.0)
+    # Where a class is absent its count is 0 and the area null.
+    area = F.try_divide(F.col("_neg"), F.col("_N")) * F.try_divide(tp_prev + F.col("_tp"), F.col("_P")) / F.lit(2.0)
     rows = c.select(
         "threshold",
         F.when(ok, F.col("_fp") / F.col("_N")).alias("fpr"),
@@ -299,8 +301,10 @@ def fit_forest(train: DataFrame, label: str = "churned", trees: int = 100, depth
 
 
 def score_forest(assembler, model, df: DataFrame) -> DataFrame:
+    """Add ``churn_prob``; 0 if no training row had churned."""
     out = model.transform(assembler.transform(df))
-    return out.withColumn("churn_prob", vector_to_array("probability")[1]).drop("_features", "rawPrediction", "probability", "prediction")
+    churned = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return out.withColumn("churn_prob", churned).drop("_features", "rawPrediction", "probability", "prediction")
 
 
 def out_of_fold_scores(df: DataFrame, folds: int = 3, **fit_args) -> DataFrame:

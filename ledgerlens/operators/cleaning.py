@@ -119,8 +119,8 @@ def cancellation_lines(filtered: DataFrame) -> DataFrame:
     )
 
 
-def net_cancellations(filtered: DataFrame, salt_buckets: int = 32) -> DataFrame:
-    """Remove, for each cancellation, the earliest matching sale line.
+def marked_sales(filtered: DataFrame, salt_buckets: int = 32) -> DataFrame:
+    """Sale lines with ``is_netted``: whether a cancellation removes them.
 
     Lines match on (customer number, stock code, quantity = |cancelled
     quantity|). A key with n cancellation rows loses its n sale rows with
@@ -153,25 +153,33 @@ def net_cancellations(filtered: DataFrame, salt_buckets: int = 32) -> DataFrame:
     key = ["_cust", "stock_code", "quantity"]
     w_slice = Window.partitionBy(*key, "_salt").orderBy("line_id")
     ranked = joined.withColumn("_rn", F.row_number().over(w_slice))
-    beyond = ranked.filter(F.col("_rn") > F.col("_n")).select(*cols)
+    beyond = ranked.filter(F.col("_rn") > F.col("_n")).select(*cols, F.lit(False).alias("is_netted"))
     candidates = ranked.filter(F.col("_rn") <= F.col("_n"))
     w_key = Window.partitionBy(*key).orderBy("line_id")
-    kept_candidates = (
-        candidates.withColumn("_rn2", F.row_number().over(w_key)).filter(F.col("_rn2") > F.col("_n")).select(*cols)
-    )
-    return beyond.unionByName(kept_candidates)
+    is_netted = F.row_number().over(w_key) <= F.col("_n")
+    return beyond.unionByName(candidates.withColumn("is_netted", is_netted).select(*cols, "is_netted"))
 
 
-def valid_sale_lines(df: DataFrame, min_price: str = MIN_PRICE) -> DataFrame:
-    """Positive quantity, price of at least ``min_price`` (compared as a
-    decimal) and a known invoice time."""
-    return df.filter(
+def net_cancellations(filtered: DataFrame, salt_buckets: int = 32) -> DataFrame:
+    """Remove, for each cancellation, the earliest matching sale line, as
+    marked by :func:`marked_sales`."""
+    return marked_sales(filtered, salt_buckets).filter(~F.col("is_netted")).drop("is_netted")
+
+
+def is_valid_sale(min_price: str = MIN_PRICE) -> Column:
+    return _false_if_null(
         (F.col("quantity") > 0)
         & (F.col("price") >= F.lit(min_price).cast("decimal(18,4)"))
         & F.col("invoice_ts").isNotNull()
     )
 
 
+def valid_sale_lines(df: DataFrame, min_price: str = MIN_PRICE) -> DataFrame:
+    """Positive quantity, price of at least ``min_price`` (compared as a
+    decimal) and a known invoice time."""
+    return df.filter(is_valid_sale(min_price))
+
+
 def dedupe_lines(df: DataFrame) -> DataFrame:
     """Rows equal in the eight source columns (customer number normalised,
     nulls equal) collapse to the one with the smallest ``line_id``."""
@@ -201,3 +209,31 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     """The whole cleaning chain from typed raw lines to clean sale lines."""
     filtered = line_filters(raw)
     return derive_line_columns(dedupe_lines(valid_sale_lines(net_cancellations(filtered))))
+
+
+def quarantined_lines(raw: DataFrame) -> DataFrame:
+    """Every raw row that :func:`clean_lines` leaves out, as delivered, with
+    the first ``reason`` that applies: excluded_country, non_product,
+    cancellation, netted, invalid or duplicate.
+
+    A row keeps its delivered columns beside the cleaned ones through all
+    steps, so re-delivered rows with the same ``line_id`` stay apart.
+    """
+    delivered = raw.select("*", F.struct(*raw.columns).alias("_delivered"))
+    named = normalize_countries(delivered, excluded=[])
+    early = (
+        F.when(_false_if_null(F.col("country").isin(EXCLUDED_COUNTRIES)), "excluded_country")
+        .when(is_non_product_line(), "non_product")
+        .when(is_cancellation(), "cancellation")
+    )
+    dropped = named.select("_delivered", early.alias("reason")).filter(F.col("reason").isNotNull())
+    counted = ~F.col("is_netted") & is_valid_sale()
+    copies = Window.partitionBy(*SOURCE_KEY, "_counted").orderBy("line_id")
+    sales = (
+        marked_sales(line_filters(delivered))
+        .withColumns({"customer_id": customer_key("customer_id"), "_counted": counted})
+        .withColumn("_copy", F.row_number().over(copies))
+    )
+    late = F.when(F.col("is_netted"), "netted").when(~F.col("_counted"), "invalid").when(F.col("_copy") > 1, "duplicate")
+    removed = sales.select("_delivered", late.alias("reason")).filter(F.col("reason").isNotNull())
+    return dropped.unionByName(removed).select("_delivered.*", "reason")

@@ -7,7 +7,7 @@ check the Spark plans; the Spark plans never use them.
 
 from __future__ import annotations
 
-from ledgerlens.plans import churn, cleaning, clv, forecast, rfm, sales
+from ledgerlens.plans import baskets, churn, cleaning, clv, forecast, rfm, sales
 
 w = rfm.with_clean
 
@@ -30,6 +30,7 @@ def oracle_statements() -> dict[str, str]:
         "cohort_retention": w(sales.COHORT_RETENTION_SQL),
         "sales_overview_report": w(sales.MONTHLY_KPIS_SQL),
         "clv_summary": w(clv.CLV_SUMMARY_SQL),
+        "product_affinity_job": w(baskets.PRODUCT_PAIRS_SQL),
         "revenue_series": w(forecast.REVENUE_SERIES_SQL),
         "churn_dataset": (
             f"WITH clean AS ({cleaning.CLEAN_LINES_SQL}), cancels AS ({cleaning.CANCELLATION_LINES_SQL})\n"
