@@ -4,7 +4,12 @@ Lines are normalised (case and white space) and hashed. Of all lines with the
 same digest the first one stays, ranked by document id and then by position;
 the others are repeats. Neighbouring repeats form a passage, which is removed
 if it has enough words, so that short phrases that recur by chance stay.
-The removed stretches are reported by their offsets in the original text.
+Passages may also begin and end inside of lines. What the lines leave is
+therefore searched again for runs of as many words that occur in earlier
+documents. Each text first gives a few of its runs, chosen so that two texts
+that share twice as many words share one of them; only texts that do are
+searched run by run. The removed stretches are reported by their offsets in the
+original text.
 
 Null and empty texts have no lines and stay as they are; documents without an
 id rank last. Rows that repeat in full, id included, are one document. Other
@@ -14,15 +19,24 @@ columns pass through, and an empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.text import documents
+from ledgerlens.session import checkpointed
 
 MIN_WORDS = 25
+WORD = re.compile(r"\S+")
+SPANS = "array<struct<start:int,end:int,n_words:int>>"
+
+BASE = np.uint64(0x9E3779B97F4A7C15)
+UNBASE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
 
 def line_digests(docs: DataFrame) -> DataFrame:
@@ -78,6 +92,108 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     )
 
 
+def words_outside(text: str | None, spans: list) -> list[re.Match]:
+    """Words of a text that lie in none of ``spans`` (ordered stretches)."""
+    found, at = [], 0
+    for start, end in [*((s["start"], s["end"]) for s in spans), (None, None)]:
+        found += WORD.finditer(text or "", at, len(text or "") if start is None else start)
+        at = end
+    return found
+
+
+def run_hashes(words: list[re.Match], length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` neighbouring words, in order."""
+    n = len(words) - length + 1
+    if n <= 0:
+        return np.array([], np.uint64)
+    hashes = np.fromiter((xxhash.xxh3_64_intdigest(w[0].lower()) for w in words), np.uint64, len(words))
+    up, down = (np.cumprod(np.append(np.uint64(1), np.full(len(words) - 1, x))) for x in (BASE, UNBASE))
+    sums = np.append(np.uint64(0), np.cumsum(hashes * up))
+    runs = (sums[length:] - sums[:-length]) * down[:n]
+    return (runs ^ (runs >> np.uint64(32))) * BASE
+
+
+def chosen_runs(hashes: np.ndarray, among: int) -> np.ndarray:
+    """Places of the smallest of every ``among`` neighbouring hashes."""
+    if len(hashes) <= among:
+        return np.array([hashes.argmin()]) if len(hashes) else np.array([], int)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, among)
+    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+
+
+def word_runs(docs: DataFrame, length: int, every: bool) -> DataFrame:
+    """Runs of ``length`` words outside of ``removed``: ``digest``, the number
+    ``line`` of the first word, and the offsets ``start`` and ``end``; all of
+    them, or the chosen ones."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, text_hash, text, removed in batch.itertuples(index=False):
+                words = words_outside(text, removed)
+                hashes = run_hashes(words, length)
+                places = np.arange(len(hashes)) if every else chosen_runs(hashes, length + 1)
+                if len(places):
+                    found = {
+                        "digest": hashes[places].view("i8"),
+                        "line": places,
+                        "start": [words[k].start() for k in places],
+                        "end": [words[k + length - 1].end() for k in places],
+                    }
+                    ids = {"doc_id": None if pd.isna(doc_id) else doc_id, "text_hash": text_hash}
+                    yield pd.DataFrame(ids | found)
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, text_hash long, digest long, line int, start int, end int"
+    return docs.select("doc_id", "text_hash", "text", "removed").mapInPandas(run, schema)
+
+
+def with_removed(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """``docs`` (with ``text_hash``) joined to the documents in ``found``."""
+    found = found.withColumnsRenamed({"doc_id": "found_id", "text_hash": "found_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
+    return docs.join(found, same, how).drop("found_id", "found_hash")
+
+
+def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
+    """``runs`` per document: offsets of stretches outside of ``removed`` that
+    consist of runs of words that occur earlier."""
+    document = ["doc_id", "text_hash"]
+    chosen = checkpointed(word_runs(docs, length, every=False).select(*document, "digest"))
+    holder = F.struct(F.col("doc_id").isNull().alias("last"), *document)
+    shared = chosen.groupBy("digest").agg(F.min(holder).alias("a"), F.max(holder).alias("z")).filter("a <> z")
+    sharing = checkpointed(chosen.join(shared.select("digest"), "digest").select(*document).distinct())
+    runs = checkpointed(word_runs(with_removed(docs, sharing, "inner"), length, every=True))
+    rank = F.struct(F.col("doc_id").isNull().alias("last"), *document, "line")
+    first = runs.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    later = runs.join(first, "digest").filter(rank > F.col("first")).select(*document, "line", "start", "end").distinct()
+    stretch = F.col("line") - F.row_number().over(Window.partitionBy(*document).orderBy("line"))
+    return (
+        later.withColumn("stretch", stretch)
+        .groupBy(*document, "stretch")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .groupBy(*document)
+        .agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+    )
+
+
+def merged_spans(text: Column, removed: Column, runs: Column) -> Column:
+    """All stretches in order, those that meet as one, with their words."""
+
+    def run(texts: pd.Series, lines: pd.Series, others: pd.Series) -> pd.Series:
+        merged = []
+        for text, *found in zip(texts, lines, others, strict=True):
+            spans: list[list[int]] = []
+            for start, end in sorted((s["start"], s["end"]) for part in found if part is not None for s in part):
+                if spans and start <= spans[-1][1] + 1:
+                    spans[-1][1] = max(end, spans[-1][1])
+                else:
+                    spans.append([start, end])
+            merged.append([{"start": s, "end": e, "n_words": len((text or "")[s:e].split())} for s, e in spans])
+        return pd.Series(merged, dtype=object)
+
+    return F.pandas_udf(run, SPANS)(text, removed, runs)
+
+
 def without_passages(text: Column, removed: Column) -> Column:
     """``text`` without the stretches in ``removed`` and the line ends after
     them."""
@@ -94,18 +210,20 @@ def without_passages(text: Column, removed: Column) -> Column:
 def deduplicate(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut from ``text`` and listed in
     ``removed`` (empty where nothing was)."""
-    found = repeated_passages(docs, min_words).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("removed").alias("_removed")
-    )
-    none = F.array().cast("array<struct<start:int,end:int,n_words:int>>")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(found, same, "left").select(
-        *[c for c in docs.columns if c not in ("text", "removed")],
-        F.when(F.col("_removed").isNull(), F.col("text"))
-        .otherwise(without_passages(F.col("text"), F.col("_removed")))
-        .alias("text"),
-        F.coalesce("_removed", none).alias("removed"),
-    )
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    none = F.array().cast(SPANS)
+    # Written first, so that their true sizes decide how they are joined to the texts.
+    lines = checkpointed(repeated_passages(docs, min_words))
+    left = with_removed(texts, lines, "left").withColumn("removed", F.coalesce("removed", none))
+    runs = checkpointed(repeated_runs(left, min_words))
+    kept = [c for c in docs.columns if c not in ("text", "removed")]
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    found = with_removed(with_removed(rows, lines, "left"), runs, "left")
+    removed = F.coalesce("removed", none)
+    spans = F.when(F.col("runs").isNotNull(), merged_spans(F.col("text"), removed, F.col("runs"))).otherwise(removed)
+    found = found.select("row", "text", spans.alias("removed"))
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(without_passages(F.col("text"), F.col("removed")))
+    return found.select(*[F.col("row")[c].alias(c) for c in kept], text.alias("text"), "removed")
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
