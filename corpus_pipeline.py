@@ -6,7 +6,9 @@ every stage's result to the shared folder and reads it again, so a lost
 executor never sends the work back to the start.
 
 Null texts are empty documents and go at the first stage, as do all texts of
-few words. An empty table stays empty through all stages.
+few words. Of repeated rows one stays, as of all copies. Long texts are never
+cut; they reach the tasks in batches bounded by their size. An empty table
+stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import disclosure, mixing, near_duplicates, quality_rules, sentencepiece_bpe
+from ledgerlens.llm.text import in_small_batches
 from ledgerlens.session import checkpointed
 
 
@@ -27,7 +30,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every near-duplicate group: documents that
     share 80% of their runs of five words."""
-    found = near_duplicates.near_duplicate_groups(docs.select("doc_id", "text"), similarity=0.8, length=5)
+    found = near_duplicates.near_duplicate_groups(in_small_batches(docs).select("doc_id", "text"), similarity=0.8, length=5)
     groups = checkpointed(found.filter("doc_id IS NOT NULL"))
     ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
     # Written first, so that their true sizes decide how they are joined to the texts.
@@ -40,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data, and words that give it away, by their kind."""
-    found = disclosure.with_spans(docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text"))
+    found = disclosure.with_spans(in_small_batches(docs).select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text"))
     text = disclosure.masked(F.col("text"), F.col("spans"))
     kept = {c: F.col(f"_doc.`{c}`") for c in docs.columns} | {"text": F.col("_text")}
     if "n_chars" in docs.columns:
@@ -52,7 +55,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Use documents as often as the target mixture asks. Those of the domain
     with the largest target stay as they are, once each."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    mixed = mixing.with_rates(docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text"), labels)
+    mixed = mixing.with_rates(in_small_batches(docs).select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text"), labels)
     main = list(mixing.DOMAINS).index(max(mixing.TARGETS, key=mixing.TARGETS.get))
     of_main = F.get("posteriors", F.lit(main)) >= F.array_max("posteriors")
     copies = F.when(of_main, 1).otherwise(mixing.whole_copies())
@@ -61,7 +64,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def to_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Encode every document."""
-    return sentencepiece_bpe.encode_documents(docs)
+    return sentencepiece_bpe.encode_documents(in_small_batches(docs))
 
 
 STAGES = [

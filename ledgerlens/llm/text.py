@@ -15,6 +15,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after telling its session to hand rows to Python tasks in
+    batches of at most 4 MB: with a fixed number of rows, long texts would fill
+    an executor's memory."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return docs
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body``
     (or a lambda inside it) refers to it."""
