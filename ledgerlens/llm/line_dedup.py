@@ -5,11 +5,11 @@ same digest the first one stays, ranked by document id and then by position;
 the others are repeats. Neighbouring repeats form a passage, which is removed
 if it has enough words, so that short phrases that recur by chance stay.
 Passages may also begin and end inside of lines. What the lines leave is
-therefore searched again for runs of as many words that occur in earlier
-documents. Each text first gives a few of its runs, chosen so that two texts
-that share twice as many words share one of them; only texts that do are
-searched run by run. The removed stretches are reported by their offsets in the
-original text.
+therefore cut into short runs of words, of which each text keeps those with the
+smallest hashes among their neighbours. Texts that share a passage keep the same
+runs inside of it, and these overlap or touch, so together they cover the
+passage but for up to 12 words at either end. Of equal runs, too, the first one
+stays. The removed stretches are reported by their offsets in the original text.
 
 Null and empty texts have no lines and stay as they are; documents without an
 id rank last. Rows that repeat in full, id included, are one document. Other
@@ -32,6 +32,8 @@ from ledgerlens.llm.text import documents
 from ledgerlens.session import checkpointed
 
 MIN_WORDS = 25
+#: Words of a run, and neighbouring runs of which the smallest stays.
+RUN = 13
 WORD = re.compile(r"\S+")
 SPANS = "array<struct<start:int,end:int,n_words:int>>"
 
@@ -121,26 +123,24 @@ def chosen_runs(hashes: np.ndarray, among: int) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def word_runs(docs: DataFrame, length: int, every: bool) -> DataFrame:
-    """Runs of ``length`` words outside of ``removed``: ``digest``, the number
-    ``line`` of the first word, and the offsets ``start`` and ``end``; all of
-    them, or the chosen ones."""
+def word_runs(docs: DataFrame) -> DataFrame:
+    """The chosen runs of words outside of ``removed``: ``digest``, the number
+    ``line`` of the first word, and the offsets ``start`` and ``end``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text_hash, text, removed in batch.itertuples(index=False):
+            parts = []
+            for k, (text, removed) in enumerate(zip(batch["text"], batch["removed"], strict=True)):
                 words = words_outside(text, removed)
-                hashes = run_hashes(words, length)
-                places = np.arange(len(hashes)) if every else chosen_runs(hashes, length + 1)
-                if len(places):
-                    found = {
-                        "digest": hashes[places].view("i8"),
-                        "line": places,
-                        "start": [words[k].start() for k in places],
-                        "end": [words[k + length - 1].end() for k in places],
-                    }
-                    ids = {"doc_id": None if pd.isna(doc_id) else doc_id, "text_hash": text_hash}
-                    yield pd.DataFrame(ids | found)
+                hashes = run_hashes(words, RUN)
+                places = chosen_runs(hashes, RUN)
+                starts = [words[p].start() for p in places]
+                ends = [words[p + RUN - 1].end() for p in places]
+                parts.append((np.full(len(places), k), hashes[places].view("i8"), places, starts, ends))
+            columns = [np.concatenate(x).astype(np.int64) for x in zip(*parts, strict=True)] or [np.array([], int)] * 5
+            found = pd.DataFrame(dict(zip(["k", "digest", "line", "start", "end"], columns, strict=True)))
+            ids = batch[["doc_id", "text_hash"]].iloc[found.pop("k").to_numpy()].reset_index(drop=True)
+            yield pd.concat([ids, found], axis=1)
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_hash long, digest long, line int, start int, end int"
@@ -154,23 +154,22 @@ def with_removed(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return docs.join(found, same, how).drop("found_id", "found_hash")
 
 
-def repeated_runs(docs: DataFrame, length: int) -> DataFrame:
-    """``runs`` per document: offsets of stretches outside of ``removed`` that
-    consist of runs of words that occur earlier."""
+def repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
+    """``runs`` per document: offsets of stretches outside of ``removed``, of
+    at least ``min_words``, that consist of runs that occur earlier."""
     document = ["doc_id", "text_hash"]
-    chosen = checkpointed(word_runs(docs, length, every=False).select(*document, "digest"))
-    holder = F.struct(F.col("doc_id").isNull().alias("last"), *document)
-    shared = chosen.groupBy("digest").agg(F.min(holder).alias("a"), F.max(holder).alias("z")).filter("a <> z")
-    sharing = checkpointed(chosen.join(shared.select("digest"), "digest").select(*document).distinct())
-    runs = checkpointed(word_runs(with_removed(docs, sharing, "inner"), length, every=True))
+    runs = checkpointed(word_runs(docs))
     rank = F.struct(F.col("doc_id").isNull().alias("last"), *document, "line")
     first = runs.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     later = runs.join(first, "digest").filter(rank > F.col("first")).select(*document, "line", "start", "end").distinct()
-    stretch = F.col("line") - F.row_number().over(Window.partitionBy(*document).orderBy("line"))
+    in_order = Window.partitionBy(*document).orderBy("line")
+    apart = F.coalesce(F.col("line") - F.lag("line").over(in_order) > RUN, F.lit(True)).cast("int")
     return (
-        later.withColumn("stretch", stretch)
+        later.withColumn("apart", apart)
+        .withColumn("stretch", F.sum("apart").over(in_order))
         .groupBy(*document, "stretch")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("line") - F.min("line") + RUN).alias("n"))
+        .filter(F.col("n") >= min_words)
         .groupBy(*document)
         .agg(F.collect_list(F.struct("start", "end")).alias("runs"))
     )

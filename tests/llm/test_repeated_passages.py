@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -50,21 +51,28 @@ def test_passages_inside_of_lines_are_removed_once(spark):
         if not text:
             assert row.text == text and not row.removed
             continue
-        kept = [w for w, gone in zip(text.split(), marks[row.doc_id is None, row.doc_id or 0, text], strict=True) if not gone]
-        assert row.text.split() == kept
-        assert sum(s.n_words for s in row.removed) == len(text.split()) - len(kept)
+        gone = marks[row.doc_id is None, row.doc_id or 0, text]
+        offsets = [w.start() for w in re.finditer(r"\S+", text)]
+        removed = [any(s.start <= at < s.end for s in row.removed) for at in offsets]
+        assert row.text.split() == [w for w, cut in zip(text.split(), removed, strict=True) if not cut]
+        assert sum(s.n_words for s in row.removed) == sum(removed)
+        # Of each repeated stretch at most 12 words stay at either end, and nothing else goes.
+        assert not any(cut and not repeat for cut, repeat in zip(removed, gone, strict=True))
+        assert not any(not removed[k] and all(gone[max(0, k - 12) : k + 13]) for k in range(12, len(gone) - 12))
     assert sum(bool(r.removed) for r in found) == 12
 
 
-@pytest.mark.parametrize("shared", [50, 51, 80])
+@pytest.mark.parametrize("shared", [25, 26, 80])
 def test_texts_that_share_enough_words_share_a_chosen_run(shared):
     for _ in range(200):
         common = words(shared)
         sides = []
         for _ in range(2):
             text = " ".join([*words(random.randint(0, 60)), *common, *words(random.randint(0, 60))])
-            hashes = line_dedup.run_hashes(line_dedup.words_outside(text, []), LENGTH)
-            sides.append(set(hashes[line_dedup.chosen_runs(hashes, LENGTH + 1)].tolist()))
+            hashes = line_dedup.run_hashes(line_dedup.words_outside(text, []), line_dedup.RUN)
+            places = line_dedup.chosen_runs(hashes, line_dedup.RUN)
+            assert all(b - a <= line_dedup.RUN for a, b in zip(places, places[1:], strict=False))
+            sides.append(set(hashes[places].tolist()))
         assert sides[0] & sides[1]
 
 
