@@ -43,12 +43,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data, and words that give it away, by their kind."""
-    found = disclosure.with_spans(in_small_batches(docs).select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text"))
-    text = disclosure.masked(F.col("text"), F.col("spans"))
-    kept = {c: F.col(f"_doc.`{c}`") for c in docs.columns} | {"text": F.col("_text")}
+    rows = in_small_batches(docs).select(F.struct(*docs.columns).alias("_doc"), "doc_id", "text")
+    found = disclosure.with_masked_text(rows)
+    kept = {c: F.col(f"_doc.`{c}`") for c in docs.columns} | {"text": F.col("masked_text")}
     if "n_chars" in docs.columns:
-        kept["n_chars"] = F.length("_text").cast(docs.schema["n_chars"].dataType)
-    return found.withColumn("_text", text).select(*[kept[c].alias(c) for c in docs.columns])
+        kept["n_chars"] = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
+    return found.select(*[kept[c].alias(c) for c in docs.columns])
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -280,6 +280,15 @@ def disclosing_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame
     return found.join(telling, "term").groupBy("doc_id", "text_hash").agg(F.collect_set(span).cast(SPANS).alias("terms"))
 
 
+def with_terms(docs: DataFrame) -> DataFrame:
+    """Add ``_terms``, the spans of disclosing terms; null where there are none."""
+    # Written first, so that its true size decides how it is joined to the texts.
+    terms = checkpointed(disclosing_terms(docs)).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "terms": "_terms"})
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    return hashed.join(terms, same, "left").select(*docs.columns, "_terms")
+
+
 def with_spans(docs: DataFrame) -> DataFrame:
     """Add ``spans``: start, kind (a place in ``KINDS``) and end of personal
     data and disclosing terms, in order."""
@@ -287,30 +296,37 @@ def with_spans(docs: DataFrame) -> DataFrame:
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"start": s, "kind": k, "end": e} for s, k, e in personal_spans(t)] for t in texts])
 
-    # Written first, so that its true size decides how it is joined to the texts.
-    terms = checkpointed(disclosing_terms(docs)).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash", "terms": "_terms"})
-    base = docs.withColumns({"_spans": F.pandas_udf(run, SPANS)(F.col("text")), "_text_hash": F.xxhash64("text")})
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash"))
-    spans = F.sort_array(F.concat("_spans", F.coalesce("_terms", F.array().cast(SPANS))))
-    return base.join(terms, same, "left").withColumn("spans", spans).select(*docs.columns, "spans")
+    found = F.pandas_udf(run, SPANS)(F.col("text"))
+    spans = F.sort_array(F.concat(found, F.coalesce("_terms", F.array().cast(SPANS))))
+    return with_terms(docs).select(*docs.columns, spans.alias("spans"))
+
+
+def masked(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
+    """``text`` with each span (start, kind, end; in order) replaced by the name of
+    its kind; of spans that overlap, the first names the whole stretch."""
+    if not text:
+        return text
+    parts, at = [], 0
+    for start, kind, end in spans:
+        if start >= at:
+            parts += [text[at:start], f"<{KINDS[kind]}>"]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span replaced by the name of its kind; of spans that
-    overlap, the first names the whole stretch."""
+def with_masked_text(docs: DataFrame) -> DataFrame:
+    """Add ``masked_text``, without personal data and disclosing terms. One
+    Python function finds and replaces them, so each task needs one worker."""
 
-    def run(texts: pd.Series, found: pd.Series) -> pd.Series:
+    def run(texts: pd.Series, terms: pd.Series) -> pd.Series:
         out = []
-        for text, places in zip(texts, found, strict=True):
-            parts, at = [], 0
-            for place in places if text else []:
-                if place["start"] >= at:
-                    parts += [text[at : place["start"]], f"<{KINDS[place['kind']]}>"]
-                at = max(at, place["end"])
-            out.append("".join(parts) + text[at:] if text else text)
+        for text, places in zip(texts, terms, strict=True):
+            found = [(p["start"], p["kind"], p["end"]) for p in places] if places is not None else []
+            out.append(masked(text, sorted(personal_spans(text) + found)))
         return pd.Series(out, dtype=object)
 
-    return F.pandas_udf(run, "string")(text, spans)
+    text = F.pandas_udf(run, "string").asNondeterministic()(F.col("text"), F.col("_terms"))
+    return with_terms(docs).withColumn("masked_text", text).drop("_terms")
 
 
 def listed(spans: Column) -> Column:

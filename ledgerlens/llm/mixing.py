@@ -52,8 +52,9 @@ def with_posteriors(docs: DataFrame, machines: list[Machine]) -> DataFrame:
             yield pd.DataFrame({"n_words": [len((t or "").split()) for t in texts], "posteriors": list(shares)})
         forget_words()
 
-    found = F.pandas_udf(run, "n_words long, posteriors array<double>")(F.col("text"))
-    return docs.withColumn("_found", found).select(*docs.columns, "_found.n_words", "_found.posteriors")
+    # Nondeterministic, so that Spark runs it once and not again for each use of its fields.
+    found = F.pandas_udf(run, "n_words long, posteriors array<double>").asNondeterministic()
+    return docs.withColumn("_found", found(F.col("text"))).select(*docs.columns, "_found.n_words", "_found.posteriors")
 
 
 def rate(start: float, steps: list[np.ndarray]) -> Column:

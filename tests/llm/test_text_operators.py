@@ -274,8 +274,8 @@ def test_words_that_give_an_address_away_are_masked(spark, docs):
     """The name and the address are made up."""
     rows = [(k, f"{prose(12, k)} Zorblax {prose(1, k + 50)} z@q.example {prose(12, k + 99)}") for k in range(12)]
     rows += [(20, f"only Zorblax {prose(30, 77)}"), *((100 + k, prose(30, 200 + k)) for k in range(40))]
-    found = disclosure.with_spans(spark.createDataFrame(rows, "doc_id long, text string"))
-    texts = {r.doc_id: r.m for r in found.select("doc_id", disclosure.masked(F.col("text"), F.col("spans")).alias("m")).collect()}
+    found = disclosure.with_masked_text(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.masked_text for r in found.collect()}
     assert texts[20].startswith("only <term> ") and "<email>" in texts[3] and "Zorblax" not in texts[3]
     assert all(texts[k] == t for k, t in rows if k >= 100)
     assert disclosure.with_spans(docs.drop("spans")).count() == len(ODD)
@@ -287,8 +287,8 @@ def test_names_far_from_a_rare_address_and_among_copies_are_masked(spark):
     letters = [f"{prose(12, k)} Zorblax {prose(12, k + 50)} z@q.example {prose(12, k + 99)}" for k in range(1, 7)]
     copies = [f"{letters[0]} {prose(1, 900 + k)}" for k in range(100)]
     rows += [(1000 + k, t) for k, t in enumerate([*letters, *copies])] + [(1, f"only Zorblax {prose(30, 77)}")]
-    found = disclosure.with_spans(spark.createDataFrame(rows, "doc_id long, text string"))
-    texts = {r.doc_id: r.m for r in found.select("doc_id", disclosure.masked(F.col("text"), F.col("spans")).alias("m")).collect()}
+    found = disclosure.with_masked_text(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.masked_text for r in found.collect()}
     assert texts[0].startswith("<term> ") and texts[0].endswith(" <email>")
     assert not any("Zorblax" in t for t in texts.values())
     assert all(texts[k] == t for k, t in rows if 100 <= k < 1000)
