@@ -163,3 +163,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         passes(STANDARD).alias("kept"),
         "failures",
     )
+
+
+def rule_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each rule of the standard policy removes from the ``documents``
+    table, alone and among the others."""
+    return ablation(ledger(documents(spark, tables_dir).select("text")), STANDARD)
