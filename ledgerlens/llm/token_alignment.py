@@ -83,23 +83,23 @@ class TokenPair:
         self.written = np.array([f"{i}{c}" for table, ends in after for i in range(len(table)) for c in ends], object)
 
     def encoded(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of both tokenizers, if both keep the text as it is."""
+        """Ids of both tokenizers, if B keeps the text as it is; byte-level
+        tokens such as A's always do."""
         if not text:
             return None
-        raw = b" " + text.encode()
-        ids = self.a.encode(" " + text), np.array(self.b.encode(text, num_threads=1), np.int64)
-        for table, found in zip(self.bytes, ids, strict=True):
-            if b"".join(map(table.__getitem__, found.tolist())) != raw:
-                return None
-        return ids
+        b = self.b.encode(text, num_threads=1)
+        if b"".join(map(self.bytes[1].__getitem__, b)) != b" " + text.encode():
+            return None
+        return self.a.encode(" " + text), np.array(b, np.int64)
 
     def aligned(self, a: np.ndarray, b: np.ndarray) -> tuple[int, str, np.ndarray, np.ndarray]:
         """Number and text of the groups, and both ids of every link."""
         ends_a, ends_b = (np.cumsum(size[ids]) for size, ids in zip(self.lengths, (a, b), strict=True))
-        ends = np.union1d(ends_a, ends_b)
+        is_end = np.zeros((2, ends_a[-1] + 1), bool)
+        is_end[0, ends_a] = is_end[1, ends_b] = True
+        ends, shared = np.flatnonzero(is_end.any(axis=0)), np.flatnonzero(is_end.all(axis=0))
         # Between two neighbouring ends lie bytes of exactly one token on each side.
         at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
-        shared = ends[(ends_a[at_a] == ends) & (ends_b[at_b] == ends)]
         group = np.concatenate([2 * np.searchsorted(shared, ends_a), 2 * np.searchsorted(shared, ends_b) + 1])
         order = np.argsort(group, kind="stable")
         last = np.append(np.diff(group[order]) > 0, True)
