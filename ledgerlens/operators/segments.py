@@ -146,10 +146,10 @@ def label_segments_with_outliers(assigned: DataFrame, keys: list[str] | None = N
 
 
 def attach_segments(assigned: DataFrame, labels: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Join segment names and ranks to every assigned customer; the label
-    table has one row per (model, cluster), so it is broadcast."""
+    """Join segment names and ranks to every assigned customer. Density models
+    may have many clusters, so Spark decides by size whether to broadcast."""
     keys = keys or ["model"]
-    return assigned.join(F.broadcast(labels.select(*keys, "cluster", "segment", "segment_rank")), [*keys, "cluster"])
+    return assigned.join(labels.select(*keys, "cluster", "segment", "segment_rank"), [*keys, "cluster"])
 
 
 def segment_profiles(segments: DataFrame) -> DataFrame:

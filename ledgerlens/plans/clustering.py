@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import cluster_metrics as cm
 from ledgerlens.operators import clustering as cl
 from ledgerlens.operators import segments as seg
+from ledgerlens.operators.density import density_clusters
 from ledgerlens.plans.rfm import rfm_points, rfm_table
 from ledgerlens.plans.segments import _labelled, assigned_points, scorecard
 from ledgerlens.session import checkpointed, run_dir
@@ -98,11 +99,10 @@ def _micro_model(pts: DataFrame, micro: int = 256):
     return checkpointed(assigned), centres, weights
 
 
-def _map_micro(assigned: DataFrame, labels: np.ndarray, conf: np.ndarray | None = None) -> DataFrame:
+def _map_micro(assigned: DataFrame, labels: np.ndarray) -> DataFrame:
     spark = assigned.sparkSession
-    rows = [(int(i), int(labels[i]), float(conf[i]) if conf is not None else 1.0) for i in range(len(labels))]
-    m = spark.createDataFrame(rows, "cluster int, _final int, _conf double")
-    return assigned.join(F.broadcast(m), "cluster").select("customer_id", *cl.COORDS, F.col("_final").alias("cluster"), F.col("_conf").alias("confidence"))
+    m = spark.createDataFrame([(i, int(label)) for i, label in enumerate(labels)], "cluster int, _final int")
+    return assigned.join(F.broadcast(m), "cluster").select("customer_id", *cl.COORDS, F.col("_final").alias("cluster"), F.lit(1.0).alias("confidence"))
 
 
 def ward_assignments(pts: DataFrame, k: int = 4) -> DataFrame:
@@ -122,19 +122,12 @@ def ward_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return named.select("customer_id", "cluster", "segment", "segment_rank")
 
 
-def density_assignments(pts: DataFrame, min_cluster_size: int = 30, min_samples: int = 5) -> DataFrame:
-    assigned, centres, weights = _micro_model(pts)
-    labels, strength = cl.density_groups(centres, weights, min_cluster_size, min_samples)
-    return _map_micro(assigned, labels, strength)
-
-
 def density_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Density-based hierarchical segmentation (minimum cluster size 30):
-    noise is −1 and confidence is membership strength. Runs on 256
-    weighted k-means micro-clusters; approximate by design."""
+    noise is −1 and confidence is membership strength. All customers take
+    part; their distances are told apart by factors of two."""
     pts = _points(spark, tables_dir)
-    a = density_assignments(pts).withColumn("model", F.lit("density"))
-    w = a.join(pts.select("customer_id", "recency_w", "frequency_w", "monetary_w"), "customer_id")
+    w = checkpointed(density_clusters(pts).withColumn("model", F.lit("density")))
     named = seg.attach_segments(w, seg.label_segments_with_outliers(w))
     return named.select("customer_id", "cluster", "confidence", "segment", "segment_rank")
 
@@ -149,7 +142,7 @@ def cluster_comparison_job(spark: SparkSession, tables_dir: str, k: int = 4) ->
     fit = cl.gmm_fit(pts, k, 5)
     gm = cl.gmm_assign(pts.select("customer_id", *cl.COORDS), fit)
     wa = ward_assignments(pts, k)
-    de = density_assignments(pts)
+    de = density_clusters(pts)
     cols = ["model", "customer_id", "cluster", "confidence", *cl.COORDS]
     allm = (
         km.withColumn("model", F.lit("kmeans")).select(*cols)

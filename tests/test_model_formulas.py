@@ -13,7 +13,7 @@ from ledgerlens.operators import clv as cv
 from ledgerlens.operators import forecast as fc
 from ledgerlens.operators import rfm as ro
 from ledgerlens.operators import segments as seg
-from ledgerlens.operators.clustering import _hull, density_groups, ward_merge
+from ledgerlens.operators.clustering import _hull, ward_merge
 from ledgerlens.plans.clv import concentration
 
 
@@ -167,11 +167,6 @@ def test_helpers():
     assert ward_merge(np.array([[0.0, 0, 0], [0.1, 0, 0], [5, 0, 0]]), np.ones(3), 2).tolist() == [0, 0, 1]
     hull = _hull(np.array([[0, 0], [1, 0], [1, 1], [0, 1], [0.5, 0.5], [0.5, 0]]))
     assert hull.tolist() == [[0, 0], [1, 0], [1, 1], [0, 1]]
-    rng = np.random.default_rng(0)
-    x = np.vstack([rng.normal(0, 0.1, (40, 3)), rng.normal(5, 0.1, (40, 3)), [[30, 30, 30]]])
-    labels, strength = density_groups(x, np.ones(len(x)), 10, 5)
-    assert len(set(labels[:40])) == 1 and len(set(labels[40:80])) == 1 and labels[0] != labels[40] and labels[-1] == -1
-    assert strength.max() <= 1.0
 
 
 def test_ranked_quantiles_equal_percentile(spark):

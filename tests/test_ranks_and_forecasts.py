@@ -32,16 +32,6 @@ def test_interval_width_and_a_seasonal_series():
     assert np.isclose(flat["upper"][0] - flat["forecast"][0], 1.645 * flat["errors"].std())
 
 
-def test_density_groups_do_not_depend_on_how_many_customers_a_centre_stands_for():
-    rng = np.random.default_rng(0)
-    points = [rng.normal(c, 0.2, (90, 3)) for c in (0, 4)] + [rng.uniform(-2, 6, (76, 3))]
-    for weight in (1, 56):
-        label, _ = clustering.density_groups(np.concatenate(points), np.full(256, weight))
-        assert label[:90].max() >= 0 and label[90:180].max() >= 0
-        assert set(label[:90]) & set(label[90:180]) <= {-1}
-        assert 0.05 < (label < 0).mean() < 0.4
-
-
 def test_mixture_finds_planted_clusters(spark):
     rng = np.random.default_rng(1)
     rows = np.concatenate([rng.normal(c, 0.3, (150, 3)) for c in (-5, 0, 5, 10)])
