@@ -155,8 +155,9 @@ def standardize(df: DataFrame, cols: dict[str, str]) -> DataFrame:
 
 def rfm_points(rfm_table: DataFrame, pct: float = 99.0) -> DataFrame:
     """Model-ready points: winsorised R, F, M; Box-Cox of recency + 1,
-    frequency and monetary with fitted λ; population z-scores."""
-    base = checkpointed(rfm_table).select(
+    frequency and monetary with fitted λ; population z-scores. The table is
+    read twice, so pass one that is already written."""
+    base = rfm_table.select(
         "customer_id",
         F.col("recency").cast("double").alias("recency"),
         F.col("frequency").cast("double").alias("frequency"),

@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cluster_metrics as cm
+from ledgerlens.operators import rfm as rfm_ops
 from ledgerlens.operators import segments as seg
 from ledgerlens.plans import inputs
-from ledgerlens.plans.rfm import rfm_points, rfm_table
+from ledgerlens.plans.rfm import rfm_table
 from ledgerlens.session import checkpointed, run_dir
 from ledgerlens.sources.exports import export_segments as write_segments_csv
 
 SAVED_MODELS = ["kmeans4", "kmeans6"]
 
 
-def assigned_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assigned_points(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None) -> DataFrame:
     """Every registered customer's point assigned to its nearest centroid
     under each saved model (kept in the shared folder, as several reports
-    read it)."""
-    pts = rfm_points(spark, tables_dir)
+    read it). ``customers`` is their written RFM table, if the caller has it."""
+    pts = rfm_ops.rfm_points(rfm_table(spark, tables_dir) if customers is None else customers)
     return checkpointed(seg.nearest_centroid(pts, inputs.segment_centroids(spark, tables_dir)))
 
 
@@ -40,8 +41,8 @@ def label_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _segments_with_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    a = _labelled(assigned_points(spark, tables_dir))
-    return a.join(rfm_table(spark, tables_dir), "customer_id")
+    customers = rfm_table(spark, tables_dir)
+    return _labelled(assigned_points(spark, tables_dir, customers)).join(customers, "customer_id")
 
 
 def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,8 +76,9 @@ def segment_model_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segmented customers of the four-segment model written as CSV with a
     header; returns the file read back."""
-    a = _labelled(assigned_points(spark, tables_dir)).filter(F.col("model") == "kmeans4")
-    rows = rfm_table(spark, tables_dir).join(a.select("customer_id", "segment"), "customer_id")
+    customers = rfm_table(spark, tables_dir)
+    a = _labelled(assigned_points(spark, tables_dir, customers)).filter(F.col("model") == "kmeans4")
+    rows = customers.join(a.select("customer_id", "segment"), "customer_id")
     return write_segments_csv(rows, run_dir(spark, "export_segments"))
 
 
