@@ -30,3 +30,12 @@ def test_silhouette_is_the_same_for_any_block_size(spark):
     points = spark.createDataFrame(rows, "model string, customer_id string, cluster int, r_z double, f_z double, m_z double")
     whole, cut = ({r.model: r.silhouette for r in cm.silhouette(points, ["model"], size).collect()} for size in (1024, 16))
     assert cut == pytest.approx(whole) and len(whole) == 2
+
+
+def test_silhouette_copies_no_block_for_each_pair(spark, capsys):
+    rng = np.random.default_rng(6)
+    rows = [(m, str(i), i % k, *map(float, rng.normal(size=3))) for m, k in (("a", 2), ("b", 3)) for i in range(90)]
+    points = spark.createDataFrame(rows, "model string, customer_id string, cluster int, r_z double, f_z double, m_z double")
+    cm.silhouette(points, ["model"], 16).explain()
+    plan = capsys.readouterr().out
+    assert "CartesianProduct" in plan and "Generate" not in plan
