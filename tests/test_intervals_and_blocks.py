@@ -39,3 +39,21 @@ def test_silhouette_copies_no_block_for_each_pair(spark, capsys):
     cm.silhouette(points, ["model"], 16).explain()
     plan = capsys.readouterr().out
     assert "CartesianProduct" in plan and "Generate" not in plan
+
+
+def test_silhouette_with_a_cluster_of_one_and_equal_places(spark):
+    rng = np.random.default_rng(8)
+    xyz = np.repeat(rng.normal(size=(20, 3)), 2, axis=0)
+    models = {"two": np.arange(40) % 2, "alone": np.where(np.arange(40) == 7, 5, np.arange(40) % 3)}
+    rows = [(m, str(i), int(c), *map(float, xyz[i])) for m, of in models.items() for i, c in enumerate(of)]
+    points = spark.createDataFrame(rows, "model string, customer_id string, cluster int, r_z double, f_z double, m_z double")
+    found = {r.model: r.silhouette for r in cm.silhouette(points, ["model"], 16).collect()}
+    distance = np.sqrt(((xyz[:, None] - xyz[None]) ** 2).sum(axis=2))
+    for name, of in models.items():
+        each = []
+        for i, own in enumerate(of):
+            mates = (of == own).sum() - 1
+            a = distance[i, of == own].sum() / max(mates, 1)
+            b = min(distance[i, of == c].mean() for c in set(of) - {own})
+            each.append((b - a) / max(a, b) if mates else 0.0)
+        assert found[name] == pytest.approx(np.mean(each), abs=1e-12)
