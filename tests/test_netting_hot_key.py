@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from ledgerlens.operators.cleaning import net_cancellations
+from ledgerlens.operators.cleaning import clean_lines, net_cancellations, quarantined_lines
 
 
 def _lines():
@@ -61,3 +61,23 @@ def test_hot_key_netting(spark, salts):
     )
     got = sorted(r.line_id for r in net_cancellations(df, salts).collect())
     assert got == _brute(rows)
+
+
+def test_lines_are_read_and_shuffled_once(spark, tmp_path, capsys):
+    columns = "line_id bigint, invoice string, stock_code string, description string, quantity int, customer_id string"
+    lines = spark.createDataFrame(_lines(), columns).selectExpr(
+        "*", "timestamp_ntz'2023-05-04 10:00:00' AS invoice_ts", "CAST(2 AS DECIMAL(18, 4)) AS price", "'France' AS country"
+    )
+    lines.write.parquet(f"{tmp_path}/lines")
+    clean_lines(spark.read.parquet(f"{tmp_path}/lines")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and plan.count("FileScan") == 1
+
+
+def test_removed_lines_are_shuffled_once(spark, capsys):
+    columns = "line_id bigint, invoice string, stock_code string, description string, quantity int, customer_id string"
+    lines = spark.createDataFrame(_lines(), columns).selectExpr(
+        "*", "timestamp_ntz'2023-05-04 10:00:00' AS invoice_ts", "CAST(2 AS DECIMAL(18, 4)) AS price", "'France' AS country"
+    )
+    quarantined_lines(lines).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
