@@ -15,8 +15,8 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerlens.functions import components
 from ledgerlens.llm import (
-    components,
     disclosure,
     fingerprints,
     line_dedup,
