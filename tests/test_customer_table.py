@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning
+from ledgerlens.operators import rfm as ro
 
 LINES = (
     "line_id long, invoice string, stock_code string, description string, quantity int, invoice_ts timestamp_ntz, "
@@ -14,6 +16,31 @@ LINES = (
 )
 
 
+def counted(df, rows):
+    """``df``, adding the rows that pass to the accumulator ``rows``."""
+
+    def run(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(run, df.schema)
+
+
+def test_customer_table_reads_the_lines_once(spark):
+    day = dt.datetime(2023, 1, 5, 10)
+    lines = spark.createDataFrame(
+        [(str(i % 7), str(i), day + dt.timedelta(days=i), i) for i in range(50)],
+        "customer_id string, invoice string, invoice_ts timestamp_ntz, revenue int",
+    )
+    rows = spark.sparkContext.accumulator(0)
+    table = ro.rfm(counted(lines, rows))
+    assert {r.customer_id: (r.recency, r.frequency) for r in table.collect()} == {
+        str(c): (1 + (49 - c) % 7, len(range(c, 50, 7))) for c in range(7)
+    }
+    assert rows.value == 50
+
+
 def test_lines_that_differ_in_their_description_alone_stay_apart(spark):
     day = dt.datetime(2023, 1, 5, 10)
     texts = ["MUG", "MUG", "Mug", "TEST MUG", None]  # made up
@@ -22,3 +49,16 @@ def test_lines_that_differ_in_their_description_alone_stay_apart(spark):
     found = cleaning.clean_amounts(raw)
     assert sorted(r.line_id for r in found.collect()) == [0, 2]
     assert found.exceptAll(cleaning.clean_lines(raw).drop("description")).count() == 0
+
+
+def test_box_cox_of_columns_with_gaps(spark):
+    rng = np.random.default_rng(4)
+    a, b = rng.gamma(3.0, 2.0, 3000), rng.lognormal(2.0, 0.7, 3000)
+    rows = [(float(x), None if i % 3 else float(y), 2.0) for i, (x, y) in enumerate(zip(a, b))]
+    found = ro.fit_box_cox_lambdas(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"])
+    for name, x in {"a": a, "b": b[::3]}.items():
+        def likelihood(lam, x=x):
+            return (lam - 1) * np.log(x).sum() - len(x) / 2 * np.log(np.var((x**lam - 1) / lam))
+
+        assert likelihood(found[name]) >= max(likelihood(found[name] + d) for d in (-1e-3, 1e-3))
+    assert found["c"] is None
