@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning
 from ledgerlens.operators import rfm as ro
+from ledgerlens.plans import clv, inputs
 
 LINES = (
     "line_id long, invoice string, stock_code string, description string, quantity int, invoice_ts timestamp_ntz, "
@@ -41,6 +43,17 @@ def test_customer_table_reads_the_lines_once(spark):
     assert rows.value == 50
 
 
+@pytest.mark.parametrize("query", [clv.clv_by_segment])
+def test_reports_by_segment_clean_the_lines_once(spark, tables_dir, monkeypatch, query):
+    rows = spark.sparkContext.accumulator(0)
+    clean = cleaning.clean_amounts
+    monkeypatch.setattr(cleaning, "clean_amounts", lambda raw: counted(clean(raw), rows))
+    expected = inputs.registered(spark, tables_dir).count()
+    before = rows.value
+    assert query(spark, tables_dir).count() > 1
+    assert rows.value - before == expected
+
+
 def test_lines_that_differ_in_their_description_alone_stay_apart(spark):
     day = dt.datetime(2023, 1, 5, 10)
     texts = ["MUG", "MUG", "Mug", "TEST MUG", None]  # made up
