@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import churn as ch
+from ledgerlens.operators.rfm import rfm
 from ledgerlens.plans import inputs
 from ledgerlens.plans.segments import _labelled, assigned_points
 from ledgerlens.session import checkpointed, run_dir
@@ -127,8 +128,10 @@ def export_churn_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn rate of each segment of the saved four-segment model."""
-    segs = _labelled(assigned_points(spark, tables_dir)).filter(F.col("model") == "kmeans4")
-    j = dataset(spark, tables_dir).join(segs.select("customer_id", "segment", "segment_rank"), "customer_id")
+    lines = inputs.registered_once(spark, tables_dir)
+    segs = _labelled(assigned_points(spark, tables_dir, checkpointed(rfm(lines)))).filter(F.col("model") == "kmeans4")
+    labels = ch.churn_dataset(lines, inputs.cancels(spark, tables_dir), WINDOW_DAYS)
+    j = labels.join(segs.select("customer_id", "segment", "segment_rank"), "customer_id")
     agg = j.groupBy("segment", "segment_rank").agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"), F.count_if(F.col("churned") == 1).cast("bigint").alias("churners")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import cleaning
 from ledgerlens.operators import rfm as ro
-from ledgerlens.plans import clv, inputs
+from ledgerlens.plans import churn, clv, inputs
 
 LINES = (
     "line_id long, invoice string, stock_code string, description string, quantity int, invoice_ts timestamp_ntz, "
@@ -43,7 +43,7 @@ def test_customer_table_reads_the_lines_once(spark):
     assert rows.value == 50
 
 
-@pytest.mark.parametrize("query", [clv.clv_by_segment])
+@pytest.mark.parametrize("query", [churn.churn_rate_by_segment, clv.clv_by_segment])
 def test_reports_by_segment_clean_the_lines_once(spark, tables_dir, monkeypatch, query):
     rows = spark.sparkContext.accumulator(0)
     clean = cleaning.clean_amounts
