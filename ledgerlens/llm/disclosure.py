@@ -296,9 +296,10 @@ def with_spans(docs: DataFrame) -> DataFrame:
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series([[{"start": s, "kind": k, "end": e} for s, k, e in personal_spans(t)] for t in texts])
 
-    found = F.pandas_udf(run, SPANS)(F.col("text"))
-    spans = F.sort_array(F.concat(found, F.coalesce("_terms", F.array().cast(SPANS))))
-    return with_terms(docs).select(*docs.columns, spans.alias("spans"))
+    # Found before the terms are joined, so that callers who need no texts shuffle none.
+    found = docs.withColumn("_found", F.pandas_udf(run, SPANS)(F.col("text")))
+    spans = F.sort_array(F.concat("_found", F.coalesce("_terms", F.array().cast(SPANS))))
+    return with_terms(found).select(*docs.columns, spans.alias("spans"))
 
 
 def masked(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:

@@ -44,3 +44,12 @@ def test_counts_equal_plain_patterns(spark):
 def test_phones_need_no_joined_digits():
     for text in ("+1--2--3--4--5--6--7--8--9--0", "+1(2)3(4)5(6)7(8)9(0)1"):
         assert disclosure.personal_spans(text) == [(0, disclosure.KINDS.index("phone"), len(text))]
+
+
+def test_texts_do_not_travel_to_the_terms(spark):
+    docs = spark.createDataFrame([(1, "Write to ann@example.org")], "doc_id long, text string")  # made up
+    join = disclosure.with_spans(docs).select("doc_id", "spans")._jdf.queryExecution().optimizedPlan()
+    while join.nodeName() != "Join":
+        join = join.children().head()
+    columns = {c.split("#")[0] for c in join.output().mkString(",").split(",")}
+    assert "_found" in columns and "text" not in columns
