@@ -81,7 +81,7 @@ def test_exports_read_back_as_written(spark, customers, tmp_path):
 
     columns = "customer_id string, frequency double, recency double, age double, monetary_value double, predicted_purchases double"
     value = spark.createDataFrame([("c1", 2.0, 7.5, 10.0, None, 1.5, 0.5, 20.0, 30.0)], f"{columns}, prob_alive double, expected_aov double, clv double")
-    assert [tuple(r) for r in exports.export_clv(value, str(tmp_path)).collect()] == [("c1", 2, 10, None, 1.5, 0.5, 20, 30, 2.5)]
+    assert [tuple(r) for r in exports.export_clv(value.coalesce(1), str(tmp_path)).collect()] == [("c1", 2, 10, None, 1.5, 0.5, 20, 30, 2.5)]
     assert csv_rows(tmp_path / "clv_csv")[1] == ["c1", "2.0", "10.0", "", "1.5", "0.5", "20.0", "30.0", "2.5"]
 
 
