Read invoice totals instead of lines in sales_overview_report

Symptom: sales_overview_report read all clean lines five times, once for each report that it writes.
Evidence: On 6.6 million invoice lines the job read 42.9 million rows; the stages after cleaning took about 37 of 113 task seconds.
Fix: The lines are summed per invoice once. KPIs, months, countries and the quality summary are made from these totals; only the ranking of products reads the lines again.
Effect: at 1 GB of input CPU 1425 -> 1307 s, shuffle 5.43 -> 5.42 GB, spill 0.00 -> 0.00 GB, read 4.50 -> 2.84 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 7627 -> 7292 s, shuffle 39.54 -> 36.97 GB, spill 0.17 -> 0.17 GB, read 23.46 -> 15.49 GB, longest task 30 -> 35 s, peak JVM execution memory of a task 2416 -> 2416 MB; with hot keys, at 1 GB of input CPU 1549 -> 1650 s, shuffle 5.50 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 2.88 GB, longest task 23 -> 44 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -54,6 +54,15 @@ def scope_options(lines: DataFrame) -> DataFrame:
     )
 
 
+def invoice_totals(lines: DataFrame) -> DataFrame:
+    """Revenue and number of lines (``line_count``) per invoice, time, customer
+    and country. KPIs, rankings by country and the quality summary come out the
+    same from these far fewer rows as from the lines."""
+    return lines.groupBy("month", "country", "customer_id", "invoice", "invoice_ts").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("line_count")
+    )
+
+
 def headline_kpis(lines: DataFrame) -> DataFrame:
     """Revenue, customers, invoices, span in elapsed days and mean invoice
     value, in one aggregate."""
@@ -73,15 +82,17 @@ def headline_kpis(lines: DataFrame) -> DataFrame:
     )
 
 
-def data_quality_summary(raw: DataFrame, lines: DataFrame) -> DataFrame:
-    """Row accounting from the raw extract to the clean lines."""
+def data_quality_summary(raw: DataFrame, lines: DataFrame, line_count: str | None = None) -> DataFrame:
+    """Row accounting from the raw extract to the clean lines. A row of
+    ``lines`` is one line, or as many as its column ``line_count`` says."""
+    n = F.lit(1) if line_count is None else F.col(line_count)
     r = raw.agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows"))
     c = lines.agg(
-        F.count(F.lit(1)).cast("bigint").alias("clean_rows"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("clean_rows"),
         F.count_distinct("customer_id").cast("bigint").alias("customers"),
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
-        F.count_if(F.col("customer_id").isNull()).cast("bigint").alias("guest_rows"),
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), n)), F.lit(0)).cast("bigint").alias("guest_rows"),
     )
     return r.crossJoin(c).select(
         "raw_rows",
