Compute churn scores once in churn_fit_diagnostics

Symptom: churn_fit_diagnostics built the churn labels and features anew for each area under the curve that it reports.
Evidence: On 6.6 million invoice lines it read 73.5 million rows and shuffled 448 MB; the plan had 51 exchanges. The test counts four passes over the scores.
Fix: The scores are written once before the areas are computed. churn_dataset finds later purchases in the pass that counts products instead of one of their own.
Effect: at 1 GB of input CPU 1284 -> 1116 s, shuffle 4.98 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 2.33 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 8547 -> 4532 s, shuffle 43.93 -> 25.82 GB, spill 0.01 -> 0.01 GB, read 49.17 -> 15.33 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 1409 -> 1409 MB; with hot keys, at 1 GB of input CPU 1425 -> 891 s, shuffle 5.32 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 2.36 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import elapsed_days
 from ledgerlens.functions.ranking import running_totals
+from ledgerlens.session import checkpointed
 
 # The eight features the forest learns from.
 MODEL_FEATURES = [
@@ -71,18 +72,19 @@ def churn_dataset(registered: DataFrame, cancels: DataFrame, window_days: int =
         F.max("invoice_ts").alias("_last"),
         F.min("invoice_ts").alias("_first"),
     )
-    products = history.groupBy("customer_id").agg(F.count_distinct("stock_code").cast("bigint").alias("unique_products"))
+    later = F.col("invoice_ts") > F.col("cutoff")
+    customers = lines.groupBy("customer_id").agg(
+        F.count_distinct(F.when(~later, F.col("stock_code"))).cast("bigint").alias("unique_products"), F.bool_or(later).alias("_later")
+    )
     returns = (
         cancels.crossJoin(cut)
         .filter(F.col("invoice_ts") <= F.col("cutoff"))
         .groupBy("customer_id")
         .agg(F.count_distinct("invoice").cast("bigint").alias("_returns"))
     )
-    later = lines.filter(F.col("invoice_ts") > F.col("cutoff")).select("customer_id").distinct().withColumn("_later", F.lit(1))
     feats = (
-        per_order.join(products, "customer_id")
+        per_order.join(customers, "customer_id")
         .join(returns, "customer_id", "left")
-        .join(later, "customer_id", "left")
         .crossJoin(cut)
     )
     tenure = elapsed_days("_first", "cutoff")
@@ -100,7 +102,7 @@ def churn_dataset(registered: DataFrame, cancels: DataFrame, window_days: int =
         (F.col("frequency") / F.greatest(tenure / F.lit(30.0), F.lit(1.0))).alias("orders_per_month"),
         n_returns.alias("n_returns"),
         (n_returns / (F.col("frequency") + n_returns)).cast("double").alias("return_rate"),
-        F.when(F.col("_later").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("int").alias("churned"),
+        F.when(F.col("_later"), F.lit(0)).otherwise(F.lit(1)).cast("int").alias("churned"),
     )
 
 
@@ -231,7 +233,10 @@ def predicted_churn_rate(scored: DataFrame, threshold: float = 0.5, score: str =
 
 def churn_fit_diagnostics(scored: DataFrame, score: str = "churn_prob", label: str = "churned") -> DataFrame:
     """Train and test AUC, overfit flag (gap > 0.08), per-fold AUCs and
-    their population deviation; ``scored`` carries ``split`` and ``fold``."""
+    their population deviation; ``scored`` carries ``split`` and ``fold``.
+
+    The scores are written once, as every area reads them several times."""
+    scored = checkpointed(scored.select("split", "fold", score, label))
     by_split = auc_by(scored, score, label, ["split"])
     by_fold = auc_by(scored, score, label, ["fold"])
     s = by_split.groupBy().pivot("split", ["train", "test"]).agg(F.first("auc"))

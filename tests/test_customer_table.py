@@ -1,4 +1,4 @@
-"""The customer table and its scaled points: read once, and fitted right."""
+"""The customer table, its scaled points and churn labels: read once, and right."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import churn as labels
 from ledgerlens.operators import cleaning
 from ledgerlens.operators import rfm as ro
 from ledgerlens.plans import churn, clv, inputs
@@ -43,6 +44,34 @@ def test_customer_table_reads_the_lines_once(spark):
     assert rows.value == 50
 
 
+def test_churn_labels_take_three_passes_over_the_lines(spark):
+    day = dt.datetime(2023, 1, 5, 10)
+    # Customer, product and day; the cutoff is day 70.
+    bought = [("1", "A", 0), ("1", "A", 0), ("1", "B", 70), ("1", "C", 71), ("2", "A", 9), ("2", None, 9), ("3", "A", 100), (None, "A", 5)]
+    lines = spark.createDataFrame(
+        [(c, f"{c}-{d}", p, 2, day + dt.timedelta(days=d), 5) for c, p, d in bought] + [("2", "x", "Z", 1, None, 5)],
+        "customer_id string, invoice string, stock_code string, quantity int, invoice_ts timestamp_ntz, revenue int",
+    )
+    rows = spark.sparkContext.accumulator(0)
+    table = labels.churn_dataset(counted(lines, rows), lines.limit(0), 30).collect()
+    assert {r.customer_id: (r.recency_days, r.frequency, r.monetary, r.unique_products, r.churned) for r in table} == {
+        "1": (0, 2, 15.0, 2, 0),
+        "2": (61, 1, 10.0, 1, 1),
+    }
+    assert rows.value == 3 * lines.count()
+
+
+def test_churn_diagnostics_read_the_scores_once(spark):
+    scored = spark.createDataFrame(
+        [(i % 10 / 10, int(i % 10 > 4), "test" if i % 5 == 0 else "train", i % 3) for i in range(60)] + [(0.3, None, None, None)],
+        "churn_prob double, churned int, split string, fold int",
+    )
+    rows = spark.sparkContext.accumulator(0)
+    found = labels.churn_fit_diagnostics(counted(scored, rows)).first()
+    assert tuple(found) == pytest.approx((1, 1, 0, False, 1, 1, 1, 0))
+    assert rows.value == scored.count()
+
+
 @pytest.mark.parametrize("query", [churn.churn_rate_by_segment, clv.clv_by_segment])
 def test_reports_by_segment_clean_the_lines_once(spark, tables_dir, monkeypatch, query):
     rows = spark.sparkContext.accumulator(0)
