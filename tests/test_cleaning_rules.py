@@ -18,6 +18,7 @@ from ledgerlens.operators.churn import churn_dataset
 from ledgerlens.operators.clv import clv_summary
 from ledgerlens.operators.rfm import rfm
 from ledgerlens.operators.series import keyed_series
+from ledgerlens.plans.cleaning import write_clean_tables
 from ledgerlens.sources.invoice_lines import typed_lines
 
 ROWS = [
@@ -69,6 +70,21 @@ def test_stage_counts(raw):
     assert cleaning.net_cancellations(filtered).count() == 11
 
 
+@pytest.mark.parametrize(("part", "copies", "kept", "counts"), [("true", 1, [2, 4, 5, 6, 9, 11, 20], (21, 7, 14)), ("invoice LIKE 'C%'", 2, [], (6, 0, 6))])
+def test_written_tables(spark, raw, tmp_path, monkeypatch, part, copies, kept, counts):
+    filtered, line_filters = [], cleaning.line_filters
+    monkeypatch.setattr(cleaning, "line_filters", lambda lines: filtered.append(lines.count()) or line_filters(lines))
+    lines = raw.filter(part)
+    paths = write_clean_tables(lines if copies == 1 else lines.union(lines), str(tmp_path))
+    cancelled = spark.read.parquet(paths["cancellation_lines"]).collect()
+    assert sorted((r.customer_id, r.invoice) for r in cancelled) == [("1", "C1003")] * copies + [("2", "C1007")] * copies
+    written = spark.read.schema(cleaning.clean_lines(raw).schema).parquet(paths["clean_lines"])
+    assert sorted(r.line_id for r in written.collect()) == kept
+    assert tuple(spark.read.parquet(paths["row_counts"]).first()) == counts
+    # Only cancellations go through the line filters a second time.
+    assert filtered[:2] == [counts[0], 3 * copies]
+
+
 def test_derived_columns(clean):
     row = {r.line_id: r for r in clean.collect()}
     assert row[6].country == "Ireland" and row[6].customer_id == "2"
